@@ -56,6 +56,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of input table ``name`` for a file stream source.
+
+    A glob that matches the table whether it is stored as one Parquet file
+    or as a folder of files; a stream source needs a pattern or a folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir`` with its declared schema."""
     reader = spark.read

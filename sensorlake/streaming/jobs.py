@@ -15,7 +15,7 @@ from sensorlake.config import DEFAULTS
 from sensorlake.operators import layers as L
 from sensorlake.operators import upsert as U
 from sensorlake.plans import models as MD
-from sensorlake.sources.tables import new_workspace, read_table, table_path
+from sensorlake.sources.tables import new_workspace, read_table, stream_path
 from sensorlake.streaming import pipeline as P
 
 
@@ -29,7 +29,7 @@ def stream_enrich_job(spark: SparkSession, data_dir: str, starting: str = "earli
     P.drain(
         P.run_enrich_stream(
             spark,
-            table_path(data_dir, "sensor_messages"),
+            stream_path(data_dir, "sensor_messages"),
             paths.enriched,
             paths.quarantine,
             paths.checkpoint("enrich"),
@@ -51,27 +51,27 @@ def decoded_enriched(spark: SparkSession, enriched_path: str) -> DataFrame:
 
 def stream_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "stream-bronze")
-    P.drain(P.run_bronze_stream(spark, table_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
+    P.drain(P.run_bronze_stream(spark, stream_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
     return P.read_layer(spark, paths.bronze, P.BRONZE_SCHEMA)
 
 
 def stream_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "stream-silver")
-    P.drain(P.run_bronze_stream(spark, table_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
+    P.drain(P.run_bronze_stream(spark, stream_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
     P.drain(P.run_silver_stream(spark, paths.bronze, paths.silver, paths.checkpoint("silver")))
     return P.read_layer(spark, paths.silver, P.BRONZE_SCHEMA)
 
 
 def stream_device_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "stream-gold")
-    P.refresh_layers(spark, table_path(data_dir, "enriched_events"), paths)
+    P.refresh_layers(spark, stream_path(data_dir, "enriched_events"), paths)
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
 
 
 def refresh_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled refresh from empty tables: bronze, silver, gold in order."""
     paths = _paths(spark, "refresh-layers")
-    P.refresh_layers(spark, table_path(data_dir, "enriched_events"), paths)
+    P.refresh_layers(spark, stream_path(data_dir, "enriched_events"), paths)
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
 
 
@@ -91,7 +91,7 @@ def stream_raw_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     P.drain(
         P.run_enrich_stream(
             spark,
-            table_path(data_dir, "sensor_messages"),
+            stream_path(data_dir, "sensor_messages"),
             paths.enriched,
             paths.quarantine,
             paths.checkpoint("enrich"),
@@ -111,7 +111,7 @@ def refresh_all_job(spark: SparkSession, data_dir: str, env: str = DEFAULTS.env)
     """The scheduled refresh: layers, then training, champion scoring of all
     gold and the predictions upsert. Returns the predictions table."""
     paths = _paths(spark, "refresh-all")
-    P.refresh_layers(spark, table_path(data_dir, "enriched_events"), paths)
+    P.refresh_layers(spark, stream_path(data_dir, "enriched_events"), paths)
     gold = P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
     registry = MD.ModelRegistry(spark, paths.registry, seed_runs=read_table(spark, data_dir, "model_runs"))
     MD.train_anomaly_model(spark, gold, registry, env=env)

@@ -179,3 +179,46 @@ def evaluation_report(
         F.lit(float(threshold)).alias("label_threshold"),
         F.lit(env).alias("env"),
     )
+
+
+# Reference SQL (DuckDB) of the metrics over the stored predictions, threshold 0.7.
+CONFUSION_MATRIX_SQL = """
+SELECT count(*) FILTER (WHERE risk_max_5m > 0.7 AND is_anomaly = 1) AS tp,
+       count(*) FILTER (WHERE NOT (risk_max_5m > 0.7) AND is_anomaly = 1) AS fp,
+       count(*) FILTER (WHERE NOT (risk_max_5m > 0.7) AND is_anomaly = 0) AS tn,
+       count(*) FILTER (WHERE risk_max_5m > 0.7 AND is_anomaly = 0) AS fn
+FROM device_anomalies
+"""
+
+CLASSIFICATION_METRICS_SQL = """
+WITH c AS (
+  SELECT CAST(count(*) FILTER (WHERE risk_max_5m > 0.7 AND is_anomaly = 1) AS DOUBLE) AS tp,
+         CAST(count(*) FILTER (WHERE NOT (risk_max_5m > 0.7) AND is_anomaly = 1) AS DOUBLE) AS fp,
+         CAST(count(*) FILTER (WHERE NOT (risk_max_5m > 0.7) AND is_anomaly = 0) AS DOUBLE) AS tn,
+         CAST(count(*) FILTER (WHERE risk_max_5m > 0.7 AND is_anomaly = 0) AS DOUBLE) AS fn
+  FROM device_anomalies)
+SELECT CASE WHEN tp + fp + tn + fn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + tn + fn) END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+FROM c
+"""
+
+ROC_AUC_SQL = """
+WITH labelled AS (
+  SELECT CASE WHEN risk_max_5m > 0.7 THEN 1 ELSE 0 END AS label, anomaly_score AS score
+  FROM device_anomalies),
+per_score AS (
+  SELECT score,
+         CAST(count(*) FILTER (WHERE label = 1) AS DOUBLE) AS pos,
+         CAST(count(*) FILTER (WHERE label = 0) AS DOUBLE) AS neg
+  FROM labelled GROUP BY score),
+ranked AS (
+  SELECT pos, neg,
+         coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM per_score)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc,
+       CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives,
+       CAST(coalesce(sum(neg), 0) AS BIGINT) AS negatives
+FROM ranked
+"""

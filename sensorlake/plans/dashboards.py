@@ -182,3 +182,49 @@ def _view_sql(name: str, source: str) -> str:
         "SELECT device_id, window_end AS ts, temp_avg_5m, vib_avg_5m, pressure_avg_5m, "
         f"risk_max_5m, anomaly_score, is_anomaly FROM {source} WHERE window_end >= {week}"
     )
+
+
+# Reference SQL (DuckDB) of the four dashboard queries at the current time.
+ANOMALY_RATE_HOURLY_SQL = """
+SELECT date_trunc('hour', window_end) AS hour_ts,
+       count(*) AS total_windows,
+       count(*) FILTER (WHERE is_anomaly = 1) AS anomaly_count,
+       CAST(count(*) FILTER (WHERE is_anomaly = 1) AS DOUBLE) / count(*) AS anomaly_rate
+FROM device_anomalies
+WHERE window_end >= now() - INTERVAL 7 DAY
+GROUP BY 1
+ORDER BY hour_ts
+"""
+
+TOP_RISKY_DEVICES_SQL = """
+SELECT device_id,
+       count(*) AS window_count,
+       count(*) FILTER (WHERE is_anomaly = 1) AS anomaly_windows,
+       avg(anomaly_score) AS avg_anomaly_score,
+       max(anomaly_score) AS max_anomaly_score,
+       avg(temp_avg_5m) AS avg_temp,
+       avg(vib_avg_5m) AS avg_vibration,
+       max(risk_max_5m) AS max_risk_score
+FROM device_anomalies
+WHERE window_end >= now() - INTERVAL 1 DAY
+GROUP BY device_id
+HAVING count(*) FILTER (WHERE is_anomaly = 1) > 0
+ORDER BY round(avg(anomaly_score), 9) DESC, device_id ASC
+LIMIT 50
+"""
+
+RECENT_ANOMALIES_SQL = """
+SELECT device_id, window_start, window_end, temp_avg_5m, temp_std_5m, vib_avg_5m,
+       pressure_avg_5m, risk_max_5m, anomaly_score, is_anomaly, scored_at
+FROM device_anomalies
+WHERE is_anomaly = 1 AND window_end >= now() - INTERVAL 1 DAY
+ORDER BY window_end DESC, device_id ASC, window_start ASC
+LIMIT 500
+"""
+
+TEMP_VS_ANOMALY_SQL = """
+SELECT device_id, window_end AS ts, temp_avg_5m, vib_avg_5m, pressure_avg_5m,
+       risk_max_5m, anomaly_score, is_anomaly
+FROM device_anomalies
+WHERE window_end >= now() - INTERVAL 7 DAY
+"""

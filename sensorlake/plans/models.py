@@ -32,7 +32,7 @@ from sensorlake.plans.training import (
     training_set,
     with_class_weights,
 )
-from sensorlake.sources.tables import MODEL_RUNS_SCHEMA, path_exists
+from sensorlake.sources.tables import MODEL_RUNS_SCHEMA, path_exists, workspace_root
 
 
 class NoChampionError(RuntimeError):
@@ -71,6 +71,7 @@ def prepared_training(gold: DataFrame, as_of=None, days=DEFAULTS.train_window_da
     checkpointed into the shared checkpoint folder: the grid search reads
     them a dozen times and should not recompute the gold filter each time.
     """
+    workspace_root(gold.sparkSession)
     training = training_set(gold, as_of, days, threshold)
     weights = class_weight_table(training)
     split = train_test_split(with_class_weights(training, weights), seed)
@@ -326,3 +327,13 @@ def label_counts_frame(training: DataFrame) -> DataFrame:
 
 def complete_rows(df: DataFrame) -> DataFrame:
     return df.filter(complete_features())
+
+
+# Reference SQL (DuckDB) of the champion version per model name.
+CHAMPION_MODEL_SQL = """
+SELECT model_name, model_version, run_id, model_path, started_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY model_version DESC, run_id DESC) AS rk
+  FROM model_runs WHERE model_version IS NOT NULL)
+WHERE rk = 1
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import DEFAULTS
-from sensorlake.functions.json_rules import STRICT_JSON_OPTIONS, strict_json_shape
+from sensorlake.functions.json_rules import STRICT_JSON_OPTIONS, json_skeleton, strict_json_shape
 from sensorlake.functions.measures import parse_event_time
 
 ENRICHED_FIELDS = (
@@ -38,31 +38,46 @@ _TYPED = ", ".join(f"{n} {t}" for n, t in ENRICHED_FIELDS)
 _UNTYPED = ", ".join(f"{n} string" for n, _ in ENRICHED_FIELDS) + ", _corrupt_record string"
 
 
-def bronze_events(records: DataFrame, ingest_ts: Column | None = None, value: str = "record_value") -> DataFrame:
+def bronze_events(
+    records: DataFrame,
+    ingest_ts: Column | None = None,
+    value: str = "record_value",
+    keep: tuple = ("record_id",),
+) -> DataFrame:
     """Parse enriched stream records into the typed bronze layout.
 
     A record that is not exactly one JSON object gives nulls in all seven
     fields; within an object, a field that is absent, null or of the wrong
     JSON type is null. ``event_time_ts`` is ``event_time`` read as an
     ISO-8601 date-time (UTC when no offset is given); ``ingest_ts`` is the
-    processing time, one value for the whole run unless given.
+    processing time, one value for the whole run unless given. ``keep``
+    names the record columns carried in front of the parsed fields.
     """
     text = F.col(value).cast("string")
+    keep = list(keep)
+    # Parse once per record in a projection; emit the typed row through
+    # ``inline`` so later filters (silver's checks) cannot be pushed below
+    # it and re-run the parse.
     staged = records.select(
-        "record_id",
+        *keep,
+        text.alias("_text"),
         F.from_json(text, _TYPED, STRICT_JSON_OPTIONS).alias("_typed"),
+        F.from_json(text, _UNTYPED, STRICT_JSON_OPTIONS)["_corrupt_record"].isNull().alias("_syntax_ok"),
+        json_skeleton(text).alias("_skel"),
+    )
+    checked = staged.select(
+        *keep,
+        "_typed",
         (
-            F.from_json(text, _UNTYPED, STRICT_JSON_OPTIONS)["_corrupt_record"].isNull()
-            & F.coalesce(strict_json_shape(text), F.lit(False))
-            & text.rlike(r"^[ \t\n\r]*\{")
+            F.col("_syntax_ok")
+            & F.coalesce(strict_json_shape(F.col("_text"), F.col("_skel")), F.lit(False))
+            & F.col("_skel").startswith("{")
         ).alias("_object"),
     )
-    fields = [
-        F.when(F.col("_object"), F.col("_typed")[n]).alias(n) for n, _ in ENRICHED_FIELDS
-    ]
-    parsed = staged.select("record_id", *fields)
+    fields = [F.when(F.col("_object"), F.col("_typed")[n]).alias(n) for n, _ in ENRICHED_FIELDS]
+    parsed = checked.select(*keep, F.inline(F.array(F.struct(*fields))))
     return parsed.select(
-        "record_id",
+        *keep,
         *[n for n, _ in ENRICHED_FIELDS],
         parse_event_time(F.col("event_time")).alias("event_time_ts"),
         (ingest_ts if ingest_ts is not None else F.current_timestamp()).alias("ingest_ts"),

@@ -68,7 +68,7 @@ def readings(spark):
     return df.withColumn("risk_score", risk_score(F.col("temperature"), F.col("vibration")))
 
 
-def test_sliding_windows_fixture(spark):
+def test_sliding_windows_worked_example(spark):
     gold = {r.window_end.minute: r for r in L.device_window_features(readings(spark)).collect()}
     assert sorted(gold) == [1, 2, 3, 4, 5, 6, 7]
     for m in (1, 2):

@@ -88,3 +88,105 @@ def test_tumbling_windows_count_each_reading_once(spark):
         "n", F.lit(1)).collect()
     assert len(tumbling) == 1 and tumbling[0].window_start == dt.datetime(2024, 1, 1)
     assert tumbling[0].temp_avg_5m == pytest.approx(50)
+
+
+def _iso_utc(text):
+    """Plain-Python reading of an ISO-8601 date-time, UTC when no offset."""
+    import re
+
+    if not isinstance(text, str):
+        return None
+    m = re.match(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone = m.groups()
+    try:
+        value = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int(((frac or ".0")[1:] + "000000")[:6]))
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        value -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return value
+
+
+def _plain_bronze(raw):
+    try:
+        obj = json.loads(bytes(raw).decode("utf-8"))
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    out = {}
+    for k in ("device_id", "event_time", "ingest_source"):
+        v = obj.get(k)
+        out[k] = v if isinstance(v, str) else (None if v is None else json.dumps(v))
+    for k in ("temperature", "vibration", "pressure", "risk_score"):
+        v = obj.get(k)
+        out[k] = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+    out["event_time_ts"] = _iso_utc(out["event_time"])
+    return out
+
+
+def _same(a, b):
+    import math
+
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or a == b
+    return a == b
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_bronze_matches_plain_json_on_stored_records(spark, data_root, table_set):
+    import os
+
+    from sensorlake.sources.tables import read_table
+
+    records = read_table(spark, os.path.join(data_root, table_set), "enriched_events")
+    raw = {r.record_id: r.record_value for r in records.select("record_id", "record_value").collect()}
+    columns = ("device_id", "event_time", "temperature", "vibration", "pressure", "risk_score", "ingest_source", "event_time_ts")
+    for row in L.bronze_events(records).collect():
+        expected = _plain_bronze(raw[row.record_id])
+        if expected is None:
+            assert all(getattr(row, c) is None for c in columns[:7])
+        else:
+            assert all(_same(getattr(row, c), expected[c]) for c in columns), row.record_id
+
+
+def test_gold_matches_brute_force_windows(spark, data_root):
+    import math
+    import os
+    import statistics
+    from collections import defaultdict
+
+    from sensorlake.sources.tables import read_table
+
+    silver = L.silver_clean(L.bronze_events(read_table(spark, os.path.join(data_root, "sf0.001"), "enriched_events")))
+    groups = defaultdict(list)
+    for r in silver.collect():
+        minute = r.event_time_ts.replace(second=0, microsecond=0)
+        for k in range(5):
+            groups[(r.device_id, minute - dt.timedelta(minutes=k))].append(r)
+    gold = {(r.device_id, r.window_start): r for r in L.device_window_features(silver).collect()}
+    assert set(gold) == set(groups)
+
+    def mean(xs):
+        return math.nan if any(math.isnan(x) for x in xs) else math.fsum(xs) / len(xs)
+
+    for key, rs in groups.items():
+        g = gold[key]
+        temps = [r.temperature for r in rs]
+        assert g.temp_avg_5m == pytest.approx(mean(temps), rel=1e-9, nan_ok=True)
+        assert g.vib_avg_5m == pytest.approx(mean([r.vibration for r in rs]), rel=1e-9, nan_ok=True)
+        assert g.pressure_avg_5m == pytest.approx(mean([r.pressure for r in rs]), rel=1e-9, nan_ok=True)
+        if len(rs) == 1:
+            assert g.temp_std_5m is None
+        else:
+            assert g.temp_std_5m == pytest.approx(statistics.stdev(temps), rel=1e-9, nan_ok=True)
+        risks = [r.risk_score for r in rs if r.risk_score is not None]
+        expected_risk = math.nan if any(math.isnan(x) for x in risks) else (max(risks) if risks else None)
+        if expected_risk is None:
+            assert g.risk_max_5m is None
+        else:
+            assert g.risk_max_5m == pytest.approx(expected_risk, nan_ok=True)
+        assert g.window_end - g.window_start == dt.timedelta(minutes=5)

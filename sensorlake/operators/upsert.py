@@ -64,6 +64,19 @@ def read_predictions(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*PREDICTION_COLUMNS)
 
 
+def _stage_batch(spark: SparkSession, scored: DataFrame, run_at, staging: str) -> DataFrame:
+    """Write the de-duplicated, stamped batch once and check its keys on the copy.
+
+    The scored input (often a model applied to gold) is computed a single
+    time; the conflict check and the merge both read the staged files.
+    """
+    batch = prepare_batch(scored, run_at).withColumn(PARTITION_COLUMN, window_date())
+    batch.write.mode("errorifexists").parquet(f"{staging}/batch")
+    staged = spark.read.parquet(f"{staging}/batch")
+    assert_unique_keys(staged)
+    return staged
+
+
 def create_predictions_table(spark: SparkSession, table_path: str, scored: DataFrame, run_at=None) -> DataFrame:
     """First write: the de-duplicated batch becomes the table.
 
@@ -71,14 +84,9 @@ def create_predictions_table(spark: SparkSession, table_path: str, scored: DataF
     """
     if path_exists(spark, table_path):
         raise FileExistsError(f"predictions table already exists: {table_path}")
-    batch = prepare_batch(scored, run_at if run_at is not None else run_time(spark))
-    assert_unique_keys(batch)
-    (
-        batch.withColumn(PARTITION_COLUMN, window_date())
-        .write.mode("errorifexists")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(table_path)
-    )
+    stamp = run_at if run_at is not None else run_time(spark)
+    staged = _stage_batch(spark, scored, stamp, new_workspace(spark, "predictions-create"))
+    staged.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(table_path)
     return read_predictions(spark, table_path)
 
 
@@ -88,17 +96,13 @@ def upsert_predictions(spark: SparkSession, table_path: str, scored: DataFrame,
     Matching rows are replaced whole by the batch row stamped with
     ``run_at``; new keys are inserted; every other row is kept as it was.
     Without a table this is the first write. A batch with conflicting rows
-    for one key fails before anything is written.
+    for one key fails before the table is touched.
     """
     if not path_exists(spark, table_path):
         return create_predictions_table(spark, table_path, scored, run_at)
     stamp = run_at if run_at is not None else run_time(spark)
-    batch = prepare_batch(scored, stamp).withColumn(PARTITION_COLUMN, window_date())
-    assert_unique_keys(batch)
-
     staging = new_workspace(spark, "predictions-merge")
-    batch.write.mode("errorifexists").parquet(f"{staging}/batch")
-    batch = spark.read.parquet(f"{staging}/batch")
+    batch = _stage_batch(spark, scored, stamp, staging)
 
     touched = batch.select(PARTITION_COLUMN).distinct()
     target = spark.read.parquet(table_path)

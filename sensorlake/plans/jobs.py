@@ -98,24 +98,17 @@ def raw_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages to gold in one batch run, writing every layer.
 
     Messages are classified once and written as one table partitioned by
-    outcome; the quarantine and the enriched records are its two partitions.
-    Bronze, silver and gold are then derived and written in turn.
+    outcome: the quarantine (refused messages with their reason) and the
+    enriched records (JSON values) are its two partitions, read back with
+    ``quarantine_from_outcomes`` and ``enriched_from_outcomes``. Bronze,
+    silver and gold are then derived from the enriched partition and
+    written in turn.
     """
     root = new_workspace(spark, "raw-to-gold")
     classified = E.classify_messages(E.routed_messages(_messages(spark, data_dir)))
-    (
-        classified.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected"))
-        .write.partitionBy("outcome")
-        .parquet(f"{root}/classified")
-    )
-    stored = spark.read.parquet(f"{root}/classified")
-    E.rejected_records(stored.filter(F.col("outcome") == "rejected")).write.parquet(f"{root}/quarantine")
-    enriched = E.accepted_records(stored.filter(F.col("outcome") == "accepted"))
-    enriched.write.parquet(f"{root}/enriched")
-    records = spark.read.parquet(f"{root}/enriched").select(
-        F.col("message_id").alias("record_id"), E.encoded_value().alias("record_value")
-    )
-    L.bronze_events(records).write.parquet(f"{root}/bronze")
+    E.split_outcomes(classified).write.partitionBy("outcome").parquet(f"{root}/outcomes")
+    records = E.enriched_from_outcomes(spark.read.parquet(f"{root}/outcomes"))
+    L.bronze_events(records, value="value").write.parquet(f"{root}/bronze")
     L.silver_clean(spark.read.parquet(f"{root}/bronze")).write.parquet(f"{root}/silver")
     L.device_window_features(spark.read.parquet(f"{root}/silver")).write.parquet(f"{root}/gold")
     return spark.read.parquet(f"{root}/gold")

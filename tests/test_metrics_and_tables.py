@@ -152,3 +152,23 @@ def test_training_window_and_split(spark):
     assert split.select(*key).exceptAll(again.select(*key)).count() == 0
     vectors = T.feature_vectors(T.training_set(gold, days=0)).first()
     assert vectors.features == [50.0, 1.0, 2.0, 100.0]
+
+
+def test_upsert_laws_on_stored_tables(spark, data_root):
+    import os
+
+    from sensorlake.plans.jobs import upsert_predictions_job
+    from sensorlake.sources.tables import read_table
+
+    data = os.path.join(data_root, "sf0.01")
+    target = read_table(spark, data, "device_anomalies")
+    source = read_table(spark, data, "score_updates")
+    key = ["device_id", "window_start", "window_end"]
+    new_keys = source.select(*key).distinct().join(target.select(*key), key, "left_anti").count()
+    run_at = dt.datetime(2026, 3, 1)
+    merged = upsert_predictions_job(spark, data, run_at=run_at).cache()
+    assert merged.count() == target.count() + new_keys
+    assert merged.groupBy(*key).count().filter("count > 1").count() == 0
+    untouched = target.join(source.select(*key).distinct(), key, "left_anti")
+    assert untouched.exceptAll(merged).count() == 0
+    assert merged.filter(F.col("scored_at") == F.lit(run_at)).count() == source.select(*key).distinct().count()

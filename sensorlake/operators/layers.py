@@ -103,6 +103,60 @@ def silver_condition(
     return F.coalesce(cond, F.lit(False))
 
 
+# Silver checks in the order they are reported, with the reason a row fails.
+SILVER_CHECKS = (
+    "missing_device_id",
+    "bad_event_time",
+    "temperature_out_of_range",
+    "bad_vibration",
+    "bad_pressure",
+)
+
+
+def silver_failure(
+    temperature_min: float = DEFAULTS.temperature_min,
+    temperature_max: float = DEFAULTS.temperature_max,
+) -> Column:
+    """The first silver check a bronze row fails, or null when it passes."""
+    temperature_ok = F.coalesce(
+        F.col("temperature").between(F.lit(temperature_min), F.lit(temperature_max)), F.lit(False)
+    )
+    return (
+        F.when(F.col("device_id").isNull(), F.lit("missing_device_id"))
+        .when(F.col("event_time_ts").isNull(), F.lit("bad_event_time"))
+        .when(~temperature_ok, F.lit("temperature_out_of_range"))
+        .when(~F.coalesce(F.col("vibration") >= F.lit(0.0), F.lit(False)), F.lit("bad_vibration"))
+        .when(~F.coalesce(F.col("pressure") >= F.lit(0.0), F.lit(False)), F.lit("bad_pressure"))
+    )
+
+
+def silver_rejects_daily(bronze: DataFrame, arrival: str = "broker_ts") -> DataFrame:
+    """Per UTC day of arrival and failed check: bronze rows silver drops,
+    all bronze rows of the day, and the share dropped.
+
+    One aggregate over (day, outcome) with partial aggregation; the day total
+    is a window sum over that small result.
+    """
+    from pyspark.sql import Window
+
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(arrival)) / 86400).cast("int"))
+    per_outcome = bronze.groupBy(day.alias("day"), silver_failure().alias("failed_check")).agg(
+        F.count(F.lit(1)).alias("dropped")
+    )
+    return (
+        per_outcome.withColumn("records", F.sum("dropped").over(Window.partitionBy("day")))
+        .filter(F.col("failed_check").isNotNull())
+        .select(
+            "day",
+            "failed_check",
+            "dropped",
+            "records",
+            (F.col("dropped") / F.col("records")).alias("drop_rate"),
+        )
+        .orderBy("day", "failed_check")
+    )
+
+
 def silver_clean(bronze: DataFrame) -> DataFrame:
     """Bronze rows that pass every silver check, unchanged."""
     return bronze.filter(silver_condition())

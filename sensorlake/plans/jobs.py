@@ -82,6 +82,12 @@ def silver_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def silver_rejects_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count and share of enriched records the silver checks drop, by check."""
+    bronze = L.bronze_events(_records(spark, data_dir), keep=("record_id", "broker_ts"))
+    return L.silver_rejects_daily(bronze)
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.silver_clean(L.bronze_events(_records(spark, data_dir)))
 

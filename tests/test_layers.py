@@ -190,3 +190,41 @@ def test_gold_matches_brute_force_windows(spark, data_root):
         else:
             assert g.risk_max_5m == pytest.approx(expected_risk, nan_ok=True)
         assert g.window_end - g.window_start == dt.timedelta(minutes=5)
+
+
+def test_silver_failure_order_and_daily_counts(spark):
+    day = dt.datetime(2024, 1, 1, 8)
+    rows = [
+        (1, None, None, 500.0, -1.0, -1.0),
+        (2, "d", None, 500.0, -1.0, -1.0),
+        (3, "d", day, 500.0, -1.0, -1.0),
+        (4, "d", day, 20.0, None, -1.0),
+        (5, "d", day, 20.0, 1.0, -1.0),
+        (6, "d", day, 20.0, 1.0, 1.0),
+        (7, "d", day, float("nan"), 1.0, 1.0),
+    ]
+    df = spark.createDataFrame(
+        [(i, d, t, te, v, p, day) for i, d, t, te, v, p in rows],
+        "record_id bigint, device_id string, event_time_ts timestamp, temperature double, "
+        "vibration double, pressure double, broker_ts timestamp",
+    )
+    reasons = {r.record_id: r.f for r in df.select("record_id", L.silver_failure().alias("f")).collect()}
+    assert reasons == {1: "missing_device_id", 2: "bad_event_time", 3: "temperature_out_of_range",
+                       4: "bad_vibration", 5: "bad_pressure", 6: None, 7: "temperature_out_of_range"}
+    daily = L.silver_rejects_daily(df).collect()
+    assert sum(r.dropped for r in daily) == df.count() - L.silver_clean(df).count()
+    assert all(r.records == 7 for r in daily)
+    assert [r.failed_check for r in daily] == sorted(r.failed_check for r in daily)
+
+
+def test_silver_rejects_daily_on_stored_records(spark, data_root):
+    import os
+
+    from sensorlake.plans.jobs import silver_rejects_daily_job
+    from sensorlake.sources.tables import read_table
+
+    data = os.path.join(data_root, "sf0.01")
+    daily = silver_rejects_daily_job(spark, data)
+    bronze = L.bronze_events(read_table(spark, data, "enriched_events"))
+    dropped = daily.agg(F.sum("dropped")).first()[0]
+    assert dropped == bronze.count() - L.silver_clean(bronze).count()

@@ -8,6 +8,8 @@ the shared workspace named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,13 +171,25 @@ def classification_metrics_job(spark: SparkSession, data_dir: str, threshold: fl
 
 
 def evaluation_report_job(
-    spark: SparkSession, data_dir: str, threshold: float = DEFAULTS.label_threshold, env: str = DEFAULTS.env
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DEFAULTS.label_threshold,
+    env: str = DEFAULTS.env,
+    history_path: str | None = None,
 ) -> DataFrame:
-    """The report row, also appended to a run-history table of reports."""
+    """The report row, also appended to the run history of reports.
+
+    ``history_path`` names a persistent history table; without it the row
+    goes to a history table of this run in the workspace. Returns this
+    run's row.
+    """
     report = M.evaluation_report(_predictions(spark, data_dir), threshold, env)
-    path = f"{new_workspace(spark, 'evaluation')}/evaluation_runs"
-    report.withColumn("evaluated_at", F.current_timestamp()).write.mode("append").parquet(path)
-    return spark.read.parquet(path).drop("evaluated_at")
+    path = history_path or f"{new_workspace(spark, 'evaluation')}/evaluation_runs"
+    run_id = uuid.uuid4().hex
+    report.withColumns({"run_id": F.lit(run_id), "evaluated_at": F.current_timestamp()}).write.mode(
+        "append"
+    ).parquet(path)
+    return spark.read.parquet(path).filter(F.col("run_id") == run_id).drop("run_id", "evaluated_at")
 
 
 # ---------------------------------------------------------------- predictions table
@@ -227,6 +241,8 @@ def train_test_split_job(spark: SparkSession, data_dir: str, as_of=None, seed: i
 
 
 def _registry(spark: SparkSession, data_dir: str, root: str | None = None) -> MD.ModelRegistry:
+    """The model registry: ``root`` when given (a persistent deployment), else a
+    fresh one for this run. Either way the versions of ``model_runs`` count."""
     return MD.ModelRegistry(
         spark, root or new_workspace(spark, "registry"), seed_runs=read_table(spark, data_dir, "model_runs")
     )
@@ -240,8 +256,12 @@ def model_selection_job(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     return spark.createDataFrame(selection, MD.MODEL_SELECTION_SCHEMA)
 
 
-def train_anomaly_model_job(spark: SparkSession, data_dir: str, as_of=None, env: str = DEFAULTS.env) -> DataFrame:
-    run = MD.train_anomaly_model(spark, _gold(spark, data_dir), _registry(spark, data_dir), as_of=as_of, env=env)
+def train_anomaly_model_job(
+    spark: SparkSession, data_dir: str, as_of=None, env: str = DEFAULTS.env, registry_root: str | None = None
+) -> DataFrame:
+    run = MD.train_anomaly_model(
+        spark, _gold(spark, data_dir), _registry(spark, data_dir, registry_root), as_of=as_of, env=env
+    )
     return spark.createDataFrame([run["report"]], MD.TRAINING_REPORT_SCHEMA)
 
 
@@ -254,14 +274,16 @@ def champion_model_job(spark: SparkSession, data_dir: str, model_name: str | Non
     return MD.champion_versions(read_table(spark, data_dir, "model_runs"), model_name)
 
 
-def score_anomalies_job(spark: SparkSession, data_dir: str, as_of=None, since=None) -> DataFrame:
+def score_anomalies_job(
+    spark: SparkSession, data_dir: str, as_of=None, since=None, registry_root: str | None = None
+) -> DataFrame:
     """Train the champion on gold, load it back, score gold and upsert the scores.
 
     Returns the scored rows; the merged predictions table is written under
     the workspace, starting from ``device_anomalies``.
     """
     gold = _gold(spark, data_dir)
-    registry = _registry(spark, data_dir)
+    registry = _registry(spark, data_dir, registry_root)
     MD.train_anomaly_model(spark, gold, registry, as_of=as_of)
     model, _ = registry.load_champion(DEFAULTS.model_name)
     stamp = U.run_time(spark)

@@ -49,3 +49,19 @@ def test_refresh_layers_is_device_metrics_up_to_the_watermark(spark, data_root):
     horizon = silver.agg(F.max("event_time_ts")).first()[0] - dt.timedelta(minutes=10)
     expected = jobs.device_metrics_job(spark, data).filter(F.col("window_end") <= F.lit(horizon))
     assert_same_rows(stream_jobs.refresh_layers_job(spark, data), expected)
+
+
+def test_published_views_match_dashboard_queries(spark, data_root):
+    from sensorlake.plans import dashboards as D
+
+    data = os.path.join(data_root, "sf0.01")
+    published = jobs.publish_views_job(spark, data).collect()
+    assert {r.view_name for r in published} == {f"gold.{v}" for v in D.DASHBOARD_VIEWS}
+    predictions = read_table(spark, data, "device_anomalies")
+    for name, query in D.DASHBOARD_VIEWS.items():
+        view = spark.table(f"gold.{name}")
+        frame = query(predictions)
+        assert view.columns == frame.columns
+        assert sorted(map(tuple, view.collect())) == sorted(map(tuple, frame.collect()))
+    for db in D.LAYER_DATABASES:
+        assert spark.catalog.databaseExists(db)

@@ -26,8 +26,6 @@ from sensorlake.config import DEFAULTS, FEATURE_COLUMNS, PREDICTION_COLUMNS
 from sensorlake.operators.metrics import exact_roc_auc
 from sensorlake.plans.training import (
     class_weight_table,
-    complete_features,
-    label_distribution,
     train_test_split,
     training_set,
     with_class_weights,
@@ -264,7 +262,9 @@ def train_anomaly_model(
     path = registry.model_path(model_name, version)
     model.write().save(path)
     signature_path = f"{path}_signature"
-    signature_sample(model, rows).write.mode("errorifexists").parquet(signature_path)
+    sample = signature_sample(model, rows)
+    sample.write.mode("errorifexists").parquet(signature_path)
+    save_signature_schema(model, rows, f"{path}_schema")
     report = {
         "model_version": version,
         "auc": float(quality["auc"]) if quality["auc"] is not None else None,
@@ -321,12 +321,16 @@ def signature_sample(model: PipelineModel, training_rows: DataFrame, rows: int =
     return model.transform(sample).select(*FEATURE_COLUMNS, F.col("prediction").cast("double"))
 
 
-def label_counts_frame(training: DataFrame) -> DataFrame:
-    return label_distribution(training)
-
-
-def complete_rows(df: DataFrame) -> DataFrame:
-    return df.filter(complete_features())
+def save_signature_schema(model: PipelineModel, training_rows: DataFrame, path: str) -> None:
+    """Record the model's input and output schema (as JSON) next to the model."""
+    inputs = training_rows.select(*FEATURE_COLUMNS).schema
+    outputs = model.transform(training_rows.select(*FEATURE_COLUMNS).limit(0)).select(
+        "prediction", "probability"
+    ).schema
+    spark = training_rows.sparkSession
+    spark.createDataFrame(
+        [(inputs.json(), outputs.json())], "input_schema string, output_schema string"
+    ).coalesce(1).write.mode("errorifexists").json(path)
 
 
 # Reference SQL (DuckDB) of the champion version per model name.

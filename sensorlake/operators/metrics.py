@@ -55,14 +55,19 @@ def exact_roc_auc(
     """Exact ROC AUC with ties counted one half, plus the label counts.
 
     AUC = sum over distinct scores s of pos(s) * (neg(< s) + neg(s) / 2),
-    divided by positives * negatives. Rows are first reduced to one row per
-    distinct score (a map-side combined aggregate). The running count of
-    negatives below each score is a two-level prefix sum: the distinct
-    scores are range-partitioned into contiguous buckets, each bucket sums
-    its own negatives in order, and the bucket totals (one row per bucket, a
-    bounded table) give each bucket its offset. No step gathers all scores
-    in one task. With ``prediction`` the confusion counts tp, fp, tn and fn
-    are carried through the same aggregates.
+    divided by positives * negatives. One pass, no self-join:
+
+    1. rows reduce to one row per distinct score (map-side combined);
+    2. distinct scores are range-partitioned into ``range_buckets``
+       contiguous buckets, and a window within each bucket gives the
+       negatives below each score inside its bucket;
+    3. one aggregate per bucket sums the within-bucket wins and the bucket's
+       positives and negatives, leaving one row per bucket;
+    4. over those few rows, each bucket's positives win against every
+       negative of the lower buckets.
+
+    No step gathers all scores in one task. With ``prediction`` the
+    confusion counts tp, fp, tn and fn ride along in the same aggregates.
     """
     spark = df.sparkSession
     buckets = range_buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -84,39 +89,31 @@ def exact_roc_auc(
         )
     )
     ranged = per_score.repartitionByRange(buckets, "score").withColumn("bucket", F.spark_partition_id())
-    in_bucket = Window.partitionBy("bucket").orderBy("score").rowsBetween(
-        Window.unboundedPreceding, -1
+    below_in_bucket = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("neg_below", F.coalesce(F.sum("neg").over(below_in_bucket), F.lit(0)))
+    per_bucket = local.groupBy("bucket").agg(
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.col("neg") / 2.0)).alias("wins"),
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        *[F.sum(c).alias(c) for c in confusion],
     )
-    local = ranged.withColumn("neg_before_local", F.coalesce(F.sum("neg").over(in_bucket), F.lit(0)))
-    bucket_totals = ranged.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.withColumn(
-        "neg_before_bucket", F.coalesce(F.sum("bucket_neg").over(before), F.lit(0))
-    ).select("bucket", "neg_before_bucket")
-    contributions = local.join(F.broadcast(offsets), "bucket").select(
-        "pos",
-        "neg",
-        *confusion,
-        (
-            F.col("pos").cast("double")
-            * ((F.col("neg_before_local") + F.col("neg_before_bucket")).cast("double") + F.col("neg") / 2.0)
-        ).alias("wins"),
-    )
-    totals = contributions.agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
-        F.sum("wins").alias("wins"),
+    # One row per bucket: this window runs over ``buckets`` rows only.
+    lower = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    across = per_bucket.withColumn("neg_lower", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    totals = across.agg(
+        F.sum(F.col("wins") + F.col("pos").cast("double") * F.col("neg_lower").cast("double")).alias("wins"),
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in confusion],
     )
-    positives = F.coalesce(F.col("positives"), F.lit(0)).cast("bigint")
-    negatives = F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint")
+    positives, negatives = F.col("positives"), F.col("negatives")
     return totals.select(
         F.when(
             (positives > 0) & (negatives > 0),
             F.col("wins") / (positives.cast("double") * negatives.cast("double")),
         ).alias("auc"),
-        positives.alias("positives"),
-        negatives.alias("negatives"),
+        "positives",
+        "negatives",
         *([c for c in confusion] if prediction is not None else []),
     )
 

@@ -90,6 +90,26 @@ def create_predictions_table(spark: SparkSession, table_path: str, scored: DataF
     return read_predictions(spark, table_path)
 
 
+# Most dates a merge lists as a literal partition filter. A date is a day of
+# calendar, so this bounds the list by time span, not by data volume.
+MAX_LISTED_DATES = 20000
+
+
+def _affected_partitions(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Target rows in the date partitions the batch touches.
+
+    The touched dates are few (one per calendar day in the batch), so they
+    are collected, size-checked, and applied as a partition filter that
+    prunes untouched partitions at planning time. Past the bound the same
+    restriction is a semi join.
+    """
+    touched = batch.select(PARTITION_COLUMN).distinct()
+    dates = [r[0] for r in touched.limit(MAX_LISTED_DATES + 1).collect()]
+    if len(dates) <= MAX_LISTED_DATES:
+        return target.filter(F.col(PARTITION_COLUMN).isin(dates))
+    return target.join(touched, PARTITION_COLUMN, "left_semi")
+
+
 def upsert_predictions(spark: SparkSession, table_path: str, scored: DataFrame, run_at=None) -> DataFrame:
     """Merge a scored batch into the predictions table by (device, window).
 
@@ -104,9 +124,7 @@ def upsert_predictions(spark: SparkSession, table_path: str, scored: DataFrame,
     staging = new_workspace(spark, "predictions-merge")
     batch = _stage_batch(spark, scored, stamp, staging)
 
-    touched = batch.select(PARTITION_COLUMN).distinct()
-    target = spark.read.parquet(table_path)
-    affected = target.join(touched, PARTITION_COLUMN, "left_semi")
+    affected = _affected_partitions(spark.read.parquet(table_path), batch)
     kept = affected.join(batch.select(*PREDICTION_KEY), list(PREDICTION_KEY), "left_anti")
     merged = kept.unionByName(batch)
     merged.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")

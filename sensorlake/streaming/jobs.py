@@ -79,10 +79,8 @@ def stream_late_data_job(spark: SparkSession, data_dir: str, trigger_interval: s
     """Per window, silver readings the gold stream drops as late when records
     arrive in broker-time micro-batches of ``trigger_interval``."""
     records = read_table(spark, data_dir, "enriched_events")
-    bronze = L.bronze_events(records.select("record_id", "record_value"))
-    arrival = records.select("record_id", F.col("broker_ts").alias("arrival_ts"))
-    silver = L.silver_clean(bronze).join(arrival, "record_id")
-    return P.late_readings(silver, "arrival_ts", trigger_interval)
+    silver = L.silver_clean(L.bronze_events(records, keep=("record_id", "broker_ts")))
+    return P.late_readings(silver, "broker_ts", trigger_interval)
 
 
 def stream_raw_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:

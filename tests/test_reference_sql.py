@@ -41,7 +41,7 @@ def rows_of(records):
     return sorted((tuple(normalize(v) for v in r) for r in records), key=repr)
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def data(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()

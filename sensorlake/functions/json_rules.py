@@ -124,8 +124,28 @@ def variant_as_text(v: Column, v_json: Column) -> Column:
 
 # Characters a decimal-to-float conversion strips around a number.
 _FLOAT_WS = r"[\s\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+def _decimal_digit_map() -> tuple[str, str]:
+    """Every non-ASCII character with a decimal digit value, and that digit.
+
+    Decimal-to-float conversion reads any Unicode decimal digit (for example
+    Arabic-Indic or full-width digits) as its value; the map is derived from
+    the Unicode database rather than listed.
+    """
+    import sys
+    import unicodedata
+
+    source, target = [], []
+    for code in range(128, sys.maxunicode + 1):
+        value = unicodedata.decimal(chr(code), None)
+        if value is not None:
+            source.append(chr(code))
+            target.append(str(value))
+    return "".join(source), "".join(target)
+
+
+_OTHER_DIGITS, _ASCII_DIGITS = _decimal_digit_map()
 # Digits with single underscores between them.
-_DIGITS = r"[0-9](?:_?[0-9])*"
+_DIGITS = r"\p{Nd}(?:_?\p{Nd})*"
 # A decimal or exponent literal, or nan / inf / infinity in any case.
 FLOAT_LITERAL = (
     rf"^{_FLOAT_WS}*[+-]?(?:(?:(?:{_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)(?:[eE][+-]?{_DIGITS})?"
@@ -139,7 +159,8 @@ def float_from_text(s: Column) -> Column:
     Accepts surrounding white space, a sign, underscores between digits and
     ``nan``/``inf``/``infinity`` in any case.
     """
-    core = F.lower(F.regexp_replace(s, rf"^{_FLOAT_WS}+|{_FLOAT_WS}+$", ""))
+    ascii_digits = F.translate(s, _OTHER_DIGITS, _ASCII_DIGITS)
+    core = F.lower(F.regexp_replace(ascii_digits, rf"^{_FLOAT_WS}+|{_FLOAT_WS}+$", ""))
     unsigned = F.regexp_replace(core, r"^[+-]", "")
     negative = core.startswith("-")
     special = (

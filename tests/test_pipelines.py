@@ -65,3 +65,30 @@ def test_published_views_match_dashboard_queries(spark, data_root):
         assert sorted(map(tuple, view.collect())) == sorted(map(tuple, frame.collect()))
     for db in D.LAYER_DATABASES:
         assert spark.catalog.databaseExists(db)
+
+
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+
+    def snapshot():
+        def rows(df):
+            return sorted(
+                repr(tuple(v.timestamp() if isinstance(v, dt.datetime) else v for v in r)) for r in df.collect()
+            )
+
+        return (
+            rows(jobs.device_metrics_job(spark, data)),
+            rows(jobs.reject_summary_hourly_job(spark, data)),
+            rows(jobs.silver_rejects_daily_job(spark, data)),
+            rows(jobs.anomaly_rate_hourly_job(spark, data, as_of="2026-02-21 12:00:00Z")),
+        )
+
+    baseline = snapshot()
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert snapshot() == baseline
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)

@@ -42,6 +42,7 @@ def test_bronze_parse_rules(spark):
     assert rows[5].event_time_ts == dt.datetime(2024, 1, 1, 0, 0)
     assert rows[6].event_time_ts is None and rows[7].event_time_ts is None
     assert len({r.ingest_ts for r in rows}) == 1
+    assert tuple(L.bronze_events(records(spark, [enriched()])).columns) == L.BRONZE_COLUMNS
 
 
 def test_silver_ranges(spark):
@@ -215,6 +216,7 @@ def test_silver_failure_order_and_daily_counts(spark):
     assert sum(r.dropped for r in daily) == df.count() - L.silver_clean(df).count()
     assert all(r.records == 7 for r in daily)
     assert [r.failed_check for r in daily] == sorted(r.failed_check for r in daily)
+    assert {r.failed_check for r in daily} <= set(L.SILVER_CHECKS)
 
 
 def test_silver_rejects_daily_on_stored_records(spark, data_root):

@@ -32,7 +32,7 @@ BRONZE_COLUMNS = (
     "ingest_ts",
 )
 
-_TYPED = ", ".join(f"{n} {t}" for n, t in ENRICHED_FIELDS)
+_TYPED = ", ".join(f"{n} {t}" for n, t in ENRICHED_FIELDS) + ", _corrupt_record string"
 # Every field read as text: any JSON value fits, so only syntax errors mark
 # a record as corrupt.
 _UNTYPED = ", ".join(f"{n} string" for n, _ in ENRICHED_FIELDS) + ", _corrupt_record string"
@@ -62,14 +62,19 @@ def bronze_events(
         *keep,
         text.alias("_text"),
         F.from_json(text, _TYPED, STRICT_JSON_OPTIONS).alias("_typed"),
-        F.from_json(text, _UNTYPED, STRICT_JSON_OPTIONS)["_corrupt_record"].isNull().alias("_syntax_ok"),
         json_skeleton(text).alias("_skel"),
     )
+    # The typed parse flags syntax errors and wrong field types alike; only
+    # flagged records are parsed again as text to tell the two apart.
+    typed_ok = F.col("_typed").isNotNull() & F.col("_typed")["_corrupt_record"].isNull()
+    syntax_ok = F.when(typed_ok, F.lit(True)).otherwise(
+        F.coalesce(F.from_json(F.col("_text"), _UNTYPED, STRICT_JSON_OPTIONS)["_corrupt_record"].isNull(), F.lit(False))
+    )
     checked = staged.select(
         *keep,
         "_typed",
         (
-            F.col("_syntax_ok")
+            syntax_ok
             & F.coalesce(strict_json_shape(F.col("_text"), F.col("_skel")), F.lit(False))
             & F.col("_skel").startswith("{")
         ).alias("_object"),

@@ -78,6 +78,8 @@ def test_upsert_replaces_inserts_and_keeps(spark):
     assert merged["A"].scored_at == old and merged["B"].scored_at == run_at and merged["C"].scored_at == run_at
     again = {r.device_id: r.anomaly_score for r in U.upsert_predictions(spark, table, source, run_at=run_at).collect()}
     assert again == {"A": 0.1, "B": 0.9, "C": 0.3}
+    with pytest.raises(FileExistsError):
+        U.create_predictions_table(spark, table, source)
 
 
 def test_conflicting_batch_fails_and_leaves_table(spark):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.config import DEFAULTS, FEATURE_COLUMNS, PREDICTION_COLUMNS
 from sensorlake.operators.metrics import exact_roc_auc
+from sensorlake.plans.dashboards import as_of_column
 from sensorlake.plans.training import (
     class_weight_table,
     train_test_split,
@@ -120,9 +121,8 @@ def score_windows(model: PipelineModel, gold: DataFrame, scored_at=None) -> Data
     """Score every gold row with complete features; others are skipped.
 
     ``anomaly_score`` is P(class 1) and ``is_anomaly`` the predicted class.
+    The model is a small broadcast object; scoring is a narrow projection.
     """
-    from sensorlake.plans.dashboards import as_of_column
-
     complete = gold.filter(_complete_inputs())
     scored = model.transform(complete)
     return scored.select(

@@ -244,7 +244,12 @@ def train_anomaly_model(
     test = rows.filter(F.col("split") == "test")
     cv_model, selection = model_selection(train, num_trees_grid, max_depth_grid)
     chosen = next(r for r in selection if r[3])
-    model = forest_pipeline(chosen[0], chosen[1]).fit(train)
+    # The validator refits the chosen setting on the whole train side (same
+    # data, settings and seed), so its best model is the run's model.
+    model = cv_model.bestModel
+    forest = model.stages[-1]
+    if (forest.getNumTrees, forest.getOrDefault("maxDepth")) != (chosen[0], chosen[1]):
+        raise RuntimeError(f"best model settings differ from the chosen row {chosen}")
 
     predicted = model.transform(test).select(
         "label",

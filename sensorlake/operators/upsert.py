@@ -24,6 +24,17 @@ class ConflictingKeysError(ValueError):
     """A scored batch holds two different rows for one prediction key."""
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (date, device, window) before a partitioned write.
+
+    Each task then holds a contiguous slice of dates and devices and writes
+    about one file, instead of one file per date it happens to see; ranges
+    are balanced by sampling, so a date holding a large share of rows is
+    split over several tasks.
+    """
+    return df.repartitionByRange(F.col(PARTITION_COLUMN), F.col("device_id"), F.col("window_start"))
+
+
 def window_date(column: str = "window_end"):
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int"))
@@ -86,7 +97,7 @@ def create_predictions_table(spark: SparkSession, table_path: str, scored: DataF
         raise FileExistsError(f"predictions table already exists: {table_path}")
     stamp = run_at if run_at is not None else run_time(spark)
     staged = _stage_batch(spark, scored, stamp, new_workspace(spark, "predictions-create"))
-    staged.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(table_path)
+    clustered(staged).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(table_path)
     return read_predictions(spark, table_path)
 
 
@@ -127,7 +138,7 @@ def upsert_predictions(spark: SparkSession, table_path: str, scored: DataFrame,
     affected = _affected_partitions(spark.read.parquet(table_path), batch)
     kept = affected.join(batch.select(*PREDICTION_KEY), list(PREDICTION_KEY), "left_anti")
     merged = kept.unionByName(batch)
-    merged.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
+    clustered(merged).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
 
     (
         spark.read.parquet(f"{staging}/merged")

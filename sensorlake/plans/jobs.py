@@ -198,8 +198,8 @@ def evaluation_report_job(
 def upsert_predictions_job(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
     """Merge ``score_updates`` into a copy of ``device_anomalies``."""
     table = f"{new_workspace(spark, 'predictions')}/device_anomalies"
-    target = _predictions(spark, data_dir)
-    target.withColumn(U.PARTITION_COLUMN, U.window_date()).write.partitionBy(U.PARTITION_COLUMN).parquet(table)
+    target = _predictions(spark, data_dir).withColumn(U.PARTITION_COLUMN, U.window_date())
+    U.clustered(target).write.partitionBy(U.PARTITION_COLUMN).parquet(table)
     return U.upsert_predictions(spark, table, read_table(spark, data_dir, "score_updates"), run_at)
 
 
@@ -293,7 +293,7 @@ def score_anomalies_job(
     scored.write.parquet(f"{root}/scored")
     scored = spark.read.parquet(f"{root}/scored")
     table = f"{root}/device_anomalies"
-    _predictions(spark, data_dir).withColumn(U.PARTITION_COLUMN, U.window_date()).write.partitionBy(
+    U.clustered(_predictions(spark, data_dir).withColumn(U.PARTITION_COLUMN, U.window_date())).write.partitionBy(
         U.PARTITION_COLUMN
     ).parquet(table)
     U.upsert_predictions(spark, table, scored, stamp)

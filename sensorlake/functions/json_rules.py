@@ -117,9 +117,32 @@ def variant_is_falsy(v: Column, v_json: Column) -> Column:
     )
 
 
-def variant_as_text(v: Column, v_json: Column) -> Column:
-    """A JSON field as text: strings as written, any other value as its JSON text."""
-    return F.when(_kind(v_json) == '"', F.variant_get(v, "$", "string")).otherwise(v_json)
+def variant_as_text(v: Column, v_json: Column, raw_json: Column | None = None) -> Column:
+    """A JSON field as text: strings as written, any other value as its JSON text.
+
+    Scalars use the variant's JSON text (decimals as written, without
+    trailing zeros). Lists and objects use ``raw_json`` when given: the
+    field's compact text as parsed, which keeps object keys in their written
+    order. A NaN or infinity nested in a list or object is written as a
+    quoted string by both.
+    """
+    kind = _kind(v_json)
+    text = F.when(kind == '"', F.variant_get(v, "$", "string"))
+    if raw_json is not None:
+        text = text.when(kind.isin("[", "{"), raw_json)
+    return text.otherwise(v_json)
+
+
+def json_value_is_valid(text: Column) -> Column:
+    """True when ``text`` parses as one JSON value of any type.
+
+    The text is wrapped in brackets and read as a list of raw values, so
+    scalars and lists are checked by the same parser and repeated keys in
+    nested objects are accepted. Trailing text is left to
+    :func:`strict_json_shape`.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.from_json(wrapped, "array<string>", STRICT_JSON_OPTIONS).isNotNull()
 
 
 # Characters a decimal-to-float conversion strips around a number.

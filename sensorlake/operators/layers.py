@@ -32,7 +32,9 @@ BRONZE_COLUMNS = (
     "ingest_ts",
 )
 
-_TYPED = ", ".join(f"{n} {t}" for n, t in ENRICHED_FIELDS) + ", _corrupt_record string"
+# Text fields are read as variants so that a value of another JSON type (a
+# number where a string belongs) can be told apart and set to null.
+_TYPED = ", ".join(f"{n} {'variant' if t == 'string' else t}" for n, t in ENRICHED_FIELDS) + ", _corrupt_record string"
 # Every field read as text: any JSON value fits, so only syntax errors mark
 # a record as corrupt.
 _UNTYPED = ", ".join(f"{n} string" for n, _ in ENRICHED_FIELDS) + ", _corrupt_record string"
@@ -79,7 +81,14 @@ def bronze_events(
             & F.col("_skel").startswith("{")
         ).alias("_object"),
     )
-    fields = [F.when(F.col("_object"), F.col("_typed")[n]).alias(n) for n, _ in ENRICHED_FIELDS]
+    def field(name, kind):
+        value = F.col("_typed")[name]
+        if kind == "string":
+            is_text = F.substring(F.to_json(value), 1, 1) == '"'
+            return F.when(F.col("_object") & is_text, F.variant_get(value, "$", "string"))
+        return F.when(F.col("_object"), value)
+
+    fields = [field(n, t).alias(n) for n, t in ENRICHED_FIELDS]
     parsed = checked.select(*keep, F.inline(F.array(F.struct(*fields))))
     return parsed.select(
         *keep,

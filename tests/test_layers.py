@@ -32,6 +32,7 @@ def test_bronze_parse_rules(spark):
         '{"device_id": "d", "event_time": "2024-01-01T05:30:00+05:30"}',
         '{"device_id": "d", "event_time": "t"}',
         '{"device_id": "d", "event_time": "2024-01-01"}',
+        '{"device_id": 5, "event_time": ["2024-01-01T00:00:00Z"], "ingest_source": true, "temperature": 1}',
     ])).orderBy("record_id").collect()
     assert rows[0].event_time_ts == dt.datetime(2024, 1, 1, 0, 0, 10)
     assert rows[1].temperature is None and str(rows[1].vibration) == "nan"
@@ -41,6 +42,7 @@ def test_bronze_parse_rules(spark):
     assert rows[4].device_id == "d " and rows[4].event_time_ts is None
     assert rows[5].event_time_ts == dt.datetime(2024, 1, 1, 0, 0)
     assert rows[6].event_time_ts is None and rows[7].event_time_ts is None
+    assert (rows[8].device_id, rows[8].event_time, rows[8].ingest_source, rows[8].temperature) == (None, None, None, 1.0)
     assert len({r.ingest_ts for r in rows}) == 1
     assert tuple(L.bronze_events(records(spark, [enriched()])).columns) == L.BRONZE_COLUMNS
 
@@ -121,7 +123,7 @@ def _plain_bronze(raw):
     out = {}
     for k in ("device_id", "event_time", "ingest_source"):
         v = obj.get(k)
-        out[k] = v if isinstance(v, str) else (None if v is None else json.dumps(v))
+        out[k] = v if isinstance(v, str) else None
     for k in ("temperature", "vibration", "pressure", "risk_score"):
         v = obj.get(k)
         out[k] = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None

@@ -94,7 +94,11 @@ def variant_json(v: Column) -> Column:
     """Compact JSON text of a variant field; null when the field is absent.
 
     Its first character tells the JSON type: '"' string, 't'/'f' boolean,
-    'n' null, '[' list, '{' object, anything else a number.
+    'n' null, '[' list, '{' object, anything else a number. Non-finite
+    numbers are written as the quoted strings "NaN", "Infinity" and
+    "-Infinity"; the enrichment rules read those exactly as the numbers (a
+    truthy id or time whose text is NaN/Infinity, a measure converting to
+    the same double), so the shortcut is safe there.
     """
     return F.to_json(v)
 

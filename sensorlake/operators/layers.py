@@ -34,10 +34,11 @@ BRONZE_COLUMNS = (
 
 # Text fields are read as variants so that a value of another JSON type (a
 # number where a string belongs) can be told apart and set to null.
-_TYPED = ", ".join(f"{n} {'variant' if t == 'string' else t}" for n, t in ENRICHED_FIELDS) + ", _corrupt_record string"
-# Every field read as text: any JSON value fits, so only syntax errors mark
-# a record as corrupt.
-_UNTYPED = ", ".join(f"{n} string" for n, _ in ENRICHED_FIELDS) + ", _corrupt_record string"
+# Every field is read as a variant: the last of a repeated key wins, any JSON
+# value fits (so only broken syntax flags a record) and each value's JSON type
+# decides whether it is kept.
+_FIELDS_AS_VARIANTS = ", ".join(f"{n} variant" for n, _ in ENRICHED_FIELDS) + ", _corrupt_record string"
+_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def bronze_events(
@@ -63,30 +64,26 @@ def bronze_events(
     staged = records.select(
         *keep,
         text.alias("_text"),
-        F.from_json(text, _TYPED, STRICT_JSON_OPTIONS).alias("_typed"),
+        F.from_json(text, _FIELDS_AS_VARIANTS, STRICT_JSON_OPTIONS).alias("_v"),
         json_skeleton(text).alias("_skel"),
     )
-    # The typed parse flags syntax errors and wrong field types alike; only
-    # flagged records are parsed again as text to tell the two apart.
-    typed_ok = F.col("_typed").isNotNull() & F.col("_typed")["_corrupt_record"].isNull()
-    syntax_ok = F.when(typed_ok, F.lit(True)).otherwise(
-        F.coalesce(F.from_json(F.col("_text"), _UNTYPED, STRICT_JSON_OPTIONS)["_corrupt_record"].isNull(), F.lit(False))
-    )
+    parsed_ok = F.col("_v").isNotNull() & F.col("_v")["_corrupt_record"].isNull()
     checked = staged.select(
         *keep,
-        "_typed",
+        *[F.col("_v")[n].alias(f"_v_{n}") for n, _ in ENRICHED_FIELDS],
+        *[F.schema_of_variant(F.col("_v")[n]).alias(f"_t_{n}") for n, _ in ENRICHED_FIELDS],
         (
-            syntax_ok
+            parsed_ok
             & F.coalesce(strict_json_shape(F.col("_text"), F.col("_skel")), F.lit(False))
             & F.col("_skel").startswith("{")
         ).alias("_object"),
     )
+
     def field(name, kind):
-        value = F.col("_typed")[name]
+        v, t = F.col(f"_v_{name}"), F.col(f"_t_{name}")
         if kind == "string":
-            is_text = F.substring(F.to_json(value), 1, 1) == '"'
-            return F.when(F.col("_object") & is_text, F.variant_get(value, "$", "string"))
-        return F.when(F.col("_object"), value)
+            return F.when(F.col("_object") & (t == "STRING"), F.variant_get(v, "$", "string"))
+        return F.when(F.col("_object") & t.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
 
     fields = [field(n, t).alias(n) for n, t in ENRICHED_FIELDS]
     parsed = checked.select(*keep, F.inline(F.array(F.struct(*fields))))

@@ -27,7 +27,9 @@ def test_enrichment_is_narrow_and_jvm_only(spark, data):
         plan = physical(df)
         assert "Exchange" not in plan
         assert not any(node in plan for node in PYTHON_NODES)
-        assert plan.count("from_json") <= 3
+        # One parse of every payload, plus three that run only in conditional
+        # branches for rare messages (non-object values, list or object ids).
+        assert plan.count("from_json") <= 4
 
 
 def test_layers_shuffle_once_for_windows(spark, data):

@@ -61,3 +61,23 @@ def test_missing_name_has_no_champion(spark, trained):
     _, runs, _, _ = trained
     with pytest.raises(MD.NoChampionError):
         MD.champion_versions(runs, "no.such.model")
+
+
+def test_scoring_since_a_bound_leaves_older_predictions(spark, trained, data_root):
+    import datetime as dt
+
+    from sensorlake.operators import upsert as U
+
+    gold, _, registry, _ = trained
+    model, _ = registry.load_champion(MD.DEFAULTS.model_name)
+    since = dt.datetime(2026, 2, 20)
+    run_at = dt.datetime(2026, 3, 1)
+    scored = MD.score_windows(model, gold.filter(F.col("window_end") >= F.lit(since)), run_at)
+    target = read_table(spark, os.path.join(data_root, "sf0.01"), "device_anomalies")
+    table = f"{new_workspace(spark, 'test-since')}/device_anomalies"
+    U.clustered(target.withColumn(U.PARTITION_COLUMN, U.window_date())).write.partitionBy(U.PARTITION_COLUMN).parquet(table)
+    merged = U.upsert_predictions(spark, table, scored, run_at)
+    older = target.filter(F.col("window_end") < F.lit(since))
+    assert older.exceptAll(merged).count() == 0
+    assert merged.filter(F.col("window_end") < F.lit(since)).count() == older.count()
+    assert merged.filter(F.col("scored_at") == F.lit(run_at)).count() == scored.distinct().count()

@@ -232,3 +232,24 @@ def test_silver_rejects_daily_on_stored_records(spark, data_root):
     bronze = L.bronze_events(read_table(spark, data, "enriched_events"))
     dropped = daily.agg(F.sum("dropped")).first()[0]
     assert dropped == bronze.count() - L.silver_clean(bronze).count()
+
+
+def test_tumbling_windows_match_brute_force(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from sensorlake.sources.tables import read_table
+
+    silver = L.silver_clean(L.bronze_events(read_table(spark, os.path.join(data_root, "sf0.001"), "enriched_events")))
+    groups = defaultdict(list)
+    rows = silver.collect()
+    for r in rows:
+        t = r.event_time_ts
+        start = t.replace(minute=t.minute - t.minute % 5, second=0, microsecond=0)
+        groups[(r.device_id, start)].append(r.temperature)
+    gold = {(r.device_id, r.window_start): r for r in L.device_window_features(silver, slide=None).collect()}
+    assert set(gold) == set(groups)
+    assert sum(len(v) for v in groups.values()) == len(rows)
+    for key, temps in groups.items():
+        assert gold[key].temp_avg_5m == pytest.approx(sum(temps) / len(temps), rel=1e-9, nan_ok=True)
+        assert gold[key].window_end - gold[key].window_start == dt.timedelta(minutes=5)

@@ -66,15 +66,17 @@ def prepared_training(gold: DataFrame, as_of=None, days=DEFAULTS.train_window_da
                       seed=DEFAULTS.split_seed):
     """Training rows with weights and the 80/20 split, persisted for reuse.
 
-    Returns (rows with ``split``, class weight table). The prepared rows are
-    checkpointed into the shared checkpoint folder: the grid search reads
-    them a dozen times and should not recompute the gold filter each time.
+    Returns (rows with ``split``, class weight table). The training rows are
+    checkpointed into the shared checkpoint folder before anything reads
+    them; weight and split are per-row expressions over that copy.
     """
     workspace_root(gold.sparkSession)
-    training = training_set(gold, as_of, days, threshold)
+    # Cut lineage once: the label counts, the weights and the dozen fits of
+    # the grid search all read the checkpointed rows, not the gold filter.
+    training = training_set(gold, as_of, days, threshold).checkpoint(eager=True)
     weights = class_weight_table(training)
     split = train_test_split(with_class_weights(training, weights), seed)
-    return split.checkpoint(eager=True), weights
+    return split, weights
 
 
 def model_selection(

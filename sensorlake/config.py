@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class PipelineConfig:
+    """Pipeline settings; ``DEFAULTS`` holds the production values."""
+
     # Topic routing: MQTT filter of the messages that carry telemetry.
     topic_filter: str = "sensors/#"
     # Risk score: min(1, max(0, temperature - threshold) / temperature_scale

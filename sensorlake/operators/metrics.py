@@ -38,10 +38,12 @@ def rates_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(predictions: DataFrame, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """tp, fp, tn, fn of ``is_anomaly`` against the label ``risk_max_5m > threshold``."""
     return confusion_counts(predictions, risk_label(threshold), F.col("is_anomaly"))
 
 
 def classification_metrics(predictions: DataFrame, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """Accuracy, precision and recall of the stored predictions."""
     return rates_from_counts(confusion_matrix(predictions, threshold))
 
 
@@ -119,6 +121,7 @@ def exact_roc_auc(
 
 
 def roc_auc(predictions: DataFrame, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """Exact ROC AUC of ``anomaly_score`` against the risk-threshold label."""
     return exact_roc_auc(predictions, risk_label(threshold), F.col("anomaly_score"))
 
 

@@ -36,18 +36,22 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_topics_job(spark: SparkSession, data_dir: str, topic_filter: str = DEFAULTS.topic_filter) -> DataFrame:
+    """Messages of ``sensor_messages`` matching ``topic_filter``, keyed by topic."""
     return E.route_topics(read_table(spark, data_dir, "sensor_messages"), topic_filter)
 
 
 def enrich_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted, enriched records of the routed messages."""
     return E.enrich_messages(_messages(spark, data_dir))
 
 
 def rejected_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed messages that enrichment refuses, with their first reason."""
     return E.rejected_messages(_messages(spark, data_dir))
 
 
 def encode_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records as the JSON bodies of the enriched stream."""
     return E.encode_enriched(E.enrich_messages(_messages(spark, data_dir)))
 
 
@@ -58,10 +62,12 @@ def risk_score_job(
     temperature_scale: float = DEFAULTS.risk_temperature_scale,
     vibration_scale: float = DEFAULTS.risk_vibration_scale,
 ) -> DataFrame:
+    """Risk score of each accepted message under the given constants."""
     return E.risk_scores(_messages(spark, data_dir), threshold, temperature_scale, vibration_scale)
 
 
 def reject_summary_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly count and share of refused messages per reason."""
     return E.reject_summary_hourly(_messages(spark, data_dir))
 
 
@@ -95,10 +101,12 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding 5-minute window features per device from the enriched records."""
     return L.device_window_features(_silver(spark, data_dir))
 
 
 def device_metrics_tumbling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-overlapping 5-minute window features per device."""
     return L.device_window_features(_silver(spark, data_dir), slide=None)
 
 
@@ -130,18 +138,22 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_rate_hourly_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Scored and anomalous windows per hour of the last seven days."""
     return D.anomaly_rate_hourly(_predictions(spark, data_dir), as_of)
 
 
 def top_risky_devices_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The 50 devices with anomalies in the last day, highest mean score first."""
     return D.top_risky_devices(_predictions(spark, data_dir), as_of)
 
 
 def recent_anomalies_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The latest 500 anomalous windows of the last day."""
     return D.recent_anomalies(_predictions(spark, data_dir), as_of)
 
 
 def temp_vs_anomaly_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every scored window of the last seven days with features and score."""
     return D.temp_vs_anomaly(_predictions(spark, data_dir), as_of)
 
 
@@ -155,18 +167,22 @@ def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_job(spark: SparkSession, data_dir: str, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """Exact ROC AUC of the stored predictions."""
     return M.roc_auc(_predictions(spark, data_dir), threshold)
 
 
 def roc_auc_binned_job(spark: SparkSession, data_dir: str, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """ROC AUC from at most 1,000 score thresholds, as MLlib computes it."""
     return M.roc_auc_binned(_predictions(spark, data_dir), threshold)
 
 
 def confusion_matrix_job(spark: SparkSession, data_dir: str, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """Confusion counts of the stored predictions."""
     return M.confusion_matrix(_predictions(spark, data_dir), threshold)
 
 
 def classification_metrics_job(spark: SparkSession, data_dir: str, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """Accuracy, precision and recall of the stored predictions."""
     return M.classification_metrics(_predictions(spark, data_dir), threshold)
 
 
@@ -204,6 +220,7 @@ def upsert_predictions_job(spark: SparkSession, data_dir: str, run_at=None) -> D
 
 
 def create_predictions_table_job(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
+    """First write of a predictions table from ``score_updates``."""
     table = f"{new_workspace(spark, 'predictions')}/device_anomalies"
     return U.create_predictions_table(spark, table, read_table(spark, data_dir, "score_updates"), run_at)
 
@@ -217,22 +234,27 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_job(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULTS.train_window_days,
                      threshold: float = DEFAULTS.label_threshold) -> DataFrame:
+    """Recent complete gold windows with their risk-threshold label."""
     return T.training_set(_gold(spark, data_dir), as_of, days, threshold)
 
 
 def label_distribution_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Training rows per label."""
     return T.label_distribution(T.training_set(_gold(spark, data_dir), as_of))
 
 
 def class_weights_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per-label class weights; fails when a class is missing."""
     return T.class_weight_table(T.training_set(_gold(spark, data_dir), as_of))
 
 
 def feature_vectors_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The model's input vector of each training row."""
     return T.feature_vectors(T.training_set(_gold(spark, data_dir), as_of))
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str, as_of=None, seed: int = DEFAULTS.split_seed) -> DataFrame:
+    """Each training row tagged 'train' or 'test'."""
     split = T.train_test_split(T.training_set(_gold(spark, data_dir), as_of), seed)
     return split.select("device_id", "window_start", "window_end", "label", "split")
 
@@ -259,6 +281,7 @@ def model_selection_job(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def train_anomaly_model_job(
     spark: SparkSession, data_dir: str, as_of=None, env: str = DEFAULTS.env, registry_root: str | None = None
 ) -> DataFrame:
+    """One training run on gold; returns its report row."""
     run = MD.train_anomaly_model(
         spark, _gold(spark, data_dir), _registry(spark, data_dir, registry_root), as_of=as_of, env=env
     )
@@ -266,11 +289,13 @@ def train_anomaly_model_job(
 
 
 def model_signature_sample_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Up to 500 training inputs with the trained model's predictions."""
     run = MD.train_anomaly_model(spark, _gold(spark, data_dir), _registry(spark, data_dir), as_of=as_of)
     return spark.read.parquet(run["signature_path"])
 
 
 def champion_model_job(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
+    """The highest registered version of each model name in ``model_runs``."""
     return MD.champion_versions(read_table(spark, data_dir, "model_runs"), model_name)
 
 

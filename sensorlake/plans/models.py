@@ -39,6 +39,7 @@ class NoChampionError(RuntimeError):
 
 
 def forest_pipeline(num_trees: int = 50, max_depth: int = 5, seed: int = DEFAULTS.forest_seed) -> Pipeline:
+    """Feature assembly and class-weighted forest as one pipeline."""
     assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
         labelCol="label",

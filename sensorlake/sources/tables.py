@@ -53,6 +53,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of input table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -50,12 +50,14 @@ def decoded_enriched(spark: SparkSession, enriched_path: str) -> DataFrame:
 
 
 def stream_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``enriched_events`` into a bronze table; returns the table."""
     paths = _paths(spark, "stream-bronze")
     P.drain(P.run_bronze_stream(spark, stream_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
     return P.read_layer(spark, paths.bronze, P.BRONZE_SCHEMA)
 
 
 def stream_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze, then silver from it; returns the silver table."""
     paths = _paths(spark, "stream-silver")
     P.drain(P.run_bronze_stream(spark, stream_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
     P.drain(P.run_silver_stream(spark, paths.bronze, paths.silver, paths.checkpoint("silver")))
@@ -63,6 +65,7 @@ def stream_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_device_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze, silver and watermarked gold; returns the gold table."""
     paths = _paths(spark, "stream-gold")
     P.refresh_layers(spark, stream_path(data_dir, "enriched_events"), paths)
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)

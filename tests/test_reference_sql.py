@@ -98,3 +98,17 @@ def test_dashboard_limits_bite_at_larger_scale(spark, data_root, name, query, sq
     assert len(con.execute(unlimited).fetchall()) > len(expected)
     got = [tuple(normalize(v) for v in r) for r in query(read_table(spark, folder, "device_anomalies"), as_of=AS_OF).collect()]
     assert got == [tuple(normalize(v) for v in r) for r in expected]
+
+
+@pytest.mark.parametrize(
+    "name,job,sql",
+    [("training_set", jobs.training_set_job, training.TRAINING_SET_SQL),
+     ("label_distribution", jobs.label_distribution_job, training.LABEL_DISTRIBUTION_SQL)],
+    ids=["training_set", "label_distribution"],
+)
+def test_training_data_inside_the_data_matches_reference_sql(spark, data, name, job, sql):
+    folder, con = data
+    got = job(spark, folder, as_of=AS_OF)
+    expected = con.execute(sql.replace("now()", f"TIMESTAMPTZ '{AS_OF}+00'")).fetchall()
+    assert len(expected) > 0
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of(expected)

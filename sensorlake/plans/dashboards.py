@@ -186,7 +186,7 @@ def _view_sql(name: str, source: str) -> str:
 
 # Reference SQL (DuckDB) of the four dashboard queries at the current time.
 ANOMALY_RATE_HOURLY_SQL = """
-SELECT date_trunc('hour', window_end) AS hour_ts,
+SELECT to_timestamp(floor(epoch(window_end) / 3600) * 3600) AS hour_ts,
        count(*) AS total_windows,
        count(*) FILTER (WHERE is_anomaly = 1) AS anomaly_count,
        CAST(count(*) FILTER (WHERE is_anomaly = 1) AS DOUBLE) / count(*) AS anomaly_rate

@@ -191,7 +191,7 @@ SELECT to_timestamp(floor(epoch(window_end) / 3600) * 3600) AS hour_ts,
        count(*) FILTER (WHERE is_anomaly = 1) AS anomaly_count,
        CAST(count(*) FILTER (WHERE is_anomaly = 1) AS DOUBLE) / count(*) AS anomaly_rate
 FROM device_anomalies
-WHERE window_end >= now() - INTERVAL 7 DAY
+WHERE window_end >= now() - INTERVAL 168 HOUR
 GROUP BY 1
 ORDER BY hour_ts
 """
@@ -206,7 +206,7 @@ SELECT device_id,
        avg(vib_avg_5m) AS avg_vibration,
        max(risk_max_5m) AS max_risk_score
 FROM device_anomalies
-WHERE window_end >= now() - INTERVAL 1 DAY
+WHERE window_end >= now() - INTERVAL 24 HOUR
 GROUP BY device_id
 HAVING count(*) FILTER (WHERE is_anomaly = 1) > 0
 ORDER BY round(avg(anomaly_score), 9) DESC, device_id ASC
@@ -217,7 +217,7 @@ RECENT_ANOMALIES_SQL = """
 SELECT device_id, window_start, window_end, temp_avg_5m, temp_std_5m, vib_avg_5m,
        pressure_avg_5m, risk_max_5m, anomaly_score, is_anomaly, scored_at
 FROM device_anomalies
-WHERE is_anomaly = 1 AND window_end >= now() - INTERVAL 1 DAY
+WHERE is_anomaly = 1 AND window_end >= now() - INTERVAL 24 HOUR
 ORDER BY window_end DESC, device_id ASC, window_start ASC
 LIMIT 500
 """
@@ -226,5 +226,5 @@ TEMP_VS_ANOMALY_SQL = """
 SELECT device_id, window_end AS ts, temp_avg_5m, vib_avg_5m, pressure_avg_5m,
        risk_max_5m, anomaly_score, is_anomaly
 FROM device_anomalies
-WHERE window_end >= now() - INTERVAL 7 DAY
+WHERE window_end >= now() - INTERVAL 168 HOUR
 """

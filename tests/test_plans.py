@@ -50,3 +50,12 @@ def test_dashboard_scans_are_pruned_and_top_k_avoids_a_sort(spark, data):
     assert "scored_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
     plan = physical(D.anomaly_rate_hourly(predictions))
     assert "ReadSchema: struct<window_end:timestamp,is_anomaly:int>" in plan
+
+
+def test_command_line_finds_batch_and_streaming_jobs():
+    from sensorlake.__main__ import find_job
+
+    assert find_job("device_metrics").__name__ == "device_metrics_job"
+    assert find_job("refresh_layers").__name__ == "refresh_layers_job"
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")

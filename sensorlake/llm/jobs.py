@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import html_text, language, packing, quality, url_filter
+from sensorlake.llm import html_text, language, near_duplicates, packing, quality, url_filter
 from sensorlake.sources.tables import read_table, spread_for_cpu
 
 #: Sites with a standing verdict.
@@ -64,3 +64,8 @@ def packing_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     return url_filter.filter_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return near_duplicates.find_near_duplicates(_documents(spark, data_dir, "doc_id", "text"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import html_text, language, near_duplicates, packing, quality, url_filter
+from sensorlake.llm import decontamination, html_text, language, lines, near_duplicates, packing, quality, url_filter
 from sensorlake.sources.tables import read_table, spread_for_cpu
 
 #: Sites with a standing verdict.
@@ -56,8 +56,9 @@ def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.cut_documents(_documents(spark, data_dir, "doc_id", "text"), tokenizer, END_ID)
-    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    pieces = packing.cut_documents(docs, tokenizer, END_ID).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packed = packing.pack_pieces(pieces, packing.group_count(docs))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -69,3 +70,14 @@ def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates.find_near_duplicates(_documents(spark, data_dir, "doc_id", "text"))
+
+
+def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that appeared before."""
+    return lines.remove_repeated_lines(_documents(spark, data_dir, "doc_id", "text"))
+
+
+def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the matching passages."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    return decontamination.find_benchmark_text(docs, read_table(spark, data_dir, "benchmark"))

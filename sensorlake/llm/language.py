@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,35 +136,46 @@ def learn_languages(
     )
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text",
-    carry: list[str] | None = None,
-) -> DataFrame:
+def code_texts(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray]:
+    """Best language and its probability for each text; ``und`` and 0 without a letter."""
+    letters = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    best, chance = np.full(len(letters), UNKNOWN, dtype=object), np.zeros(len(letters))
+    if model is not None and letters.any():
+        batch = TextBatch(texts.filter(pa.array(letters)), lower=True)
+        bits = np.add.reduceat(model.bits(coded_bytes(batch)), batch.offsets[:-1], axis=0, dtype=np.float64)
+        odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
+        best[letters] = np.array(model.languages, dtype=object)[bits.argmin(axis=1)]
+        chance[letters] = 1 / odds.sum(axis=1)
+    return best, chance
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``lang_pred`` and its ``score`` for the whole text of every document.
 
     ``score`` is the probability of the language among the learned ones, all
     equally likely beforehand. A null text or one without a letter is
-    ``und`` with score 0, as is every text without a model. ``carry`` names
-    columns to pass through besides the id.
+    ``und`` with score 0, as is every text without a model. Every input row
+    gives one output row.
     """
-    kept = [id_column, *(carry or [])]
-    source = docs.select(*kept, F.col(text_column).alias("_text"), F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in slices(batches, "_text", 1_000_000):
-            letters = batch.column("_letters").to_numpy(zero_copy_only=False)
-            best, chance = np.full(len(letters), UNKNOWN, dtype=object), np.zeros(len(letters))
-            if model is not None and letters.any():
-                texts = TextBatch(batch.column("_text").filter(pa.array(letters)), lower=True)
-                bits = np.add.reduceat(model.bits(coded_bytes(texts)), texts.offsets[:-1], axis=0, dtype=np.float64)
-                odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
-                best[letters] = np.array(model.languages, dtype=object)[bits.argmin(axis=1)]
-                chance[letters] = 1 / odds.sum(axis=1)
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column, 1_000_000):
+            best, chance = code_texts(batch.column(text_column), shared.value)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(best, pa.string()), pa.array(chance)], [*kept, "lang_pred", "score"],
+                [batch.column(id_column), pa.array(best, pa.string()), pa.array(chance)], [id_column, "lang_pred", "score"],
             )
 
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return source.mapInArrow(score, f"{fields}, lang_pred string, score double")
+    kind = docs.schema[id_column].dataType.simpleString()
+    return docs.select(id_column, text_column).mapInArrow(identify, f"{id_column} {kind}, lang_pred string, score double")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose language is told with ``min_score`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column, 1_000_000):
+            yield batch.filter(pa.array(code_texts(batch.column(text_column), shared.value)[1] >= min_score))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -166,3 +166,13 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, of which one stays for each near-duplicate component.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    found = find_near_duplicates(docs, threshold_percent, id_column, text_column)
+    kept = docs.join(found.where("not kept").select(id_column).distinct(), id_column, "left_anti")
+    return kept.withColumn("_row", F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())).dropDuplicates([id_column, "_row"]).select(docs.columns)

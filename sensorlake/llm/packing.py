@@ -18,12 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import stored
 from sensorlake.llm.texts import TextBatch, slices
 
 SEQUENCE_LENGTH = 4096
-#: Tokens that one group packs, about; bounds the memory of a task.
-GROUP_TOKENS = 8_000_000
+#: Text that one group packs, about; bounds the memory of a task.
+GROUP_BYTES = 25_000_000
 #: Distinct words whose tokens a worker remembers.
 CACHED_WORDS = 1_000_000
 
@@ -167,16 +166,14 @@ def first_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there.
 
     Pieces have a ``length`` of at most ``capacity`` and keep all their
     columns; existing columns of the two new names are replaced. Offsets of a
     sequence run from 0 without gaps. An empty table gives an empty one.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    groups = int(total // group_tokens + 1)
+    pieces = pieces.drop("sequence_id", "offset")
 
     def pack(table: pa.Table) -> pa.Table:
         group = table.column("_group")[0].as_py()
@@ -189,7 +186,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_tokens
         out = table.drop_columns(["_group"]).append_column("sequence_id", pa.array(bins + (group << 32)))
         return out.append_column("offset", pa.array(before - before[begins]))
 
-    # A stored table numbers its rows alike on every read.
     drawn = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return drawn.groupBy("_group").applyInArrow(pack, f"{fields}, sequence_id long, offset long")
+
+
+def group_count(docs: DataFrame, text_column: str = "text") -> int:
+    """Groups for packing ``docs`` so that each has about ``GROUP_BYTES`` of text."""
+    return int((docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // GROUP_BYTES + 1)

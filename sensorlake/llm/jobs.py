@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontamination, html_text, language, lines, near_duplicates, packing, quality, url_filter
+from sensorlake.llm import decontamination, html_text, language, lines, near_duplicates, packing, passages, quality, url_filter
 from sensorlake.sources.tables import read_table, spread_for_cpu
 
 #: Sites with a standing verdict.
@@ -81,3 +81,8 @@ def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the matching passages."""
     docs = _documents(spark, data_dir, "doc_id", "text")
     return decontamination.find_benchmark_text(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has, too."""
+    return passages.find_repeated_passages(_documents(spark, data_dir, "doc_id", "text"))

@@ -7,8 +7,8 @@ segments and looks up, in the index of lines of its length and slightly
 shorter ones, every substring that such a segment could have become. Lines
 that meet are confirmed with a banded edit distance.
 
-Everything runs as DataFrame expressions; between steps only hashes and
-positions are shuffled, and texts by document id.
+Everything runs as DataFrame expressions. Hashes and positions are shuffled,
+texts only where the documents with marked lines are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -16,10 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.tables import broadcast_if_small, stored
+
 #: Shorter lines repeat by chance and are left alone.
 MIN_CHARS = 20
 #: Shorter lines must match exactly: their segments would meet by chance.
 MIN_CHARS_EDITED = 60
+#: Documents with marked lines that are sent to every task; more are joined by a shuffle.
+SMALL_ROWS = 200_000
 
 
 def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
@@ -53,13 +57,16 @@ def edited_lines(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFram
     # Two lines of equal length would meet from both sides.
     met = keys.join(index, "key").where((F.col("hash") != F.col("other_hash")) & (~F.col("own") | (F.col("other") < F.col("place"))))
     met = met.select(F.greatest("place", "other").alias("later"), F.least("place", "other").alias("earlier")).distinct()
+    met = stored(met, "line_pairs")
 
-    def fetch(pairs: DataFrame, place: str, name: str) -> DataFrame:
-        line = F.get(F.split("text", "\n"), F.col(f"{place}.at")).alias(name)
-        return pairs.withColumn("id", F.col(f"{place}.id")).join(texts, "id").select(*pairs.columns, line)
-
-    compared = fetch(fetch(met, "later", "one"), "earlier", "two")
-    return compared.where(F.levenshtein("one", "two", max_edits) >= 0).select("later.*")
+    places = met.select(F.inline(F.array("later", "earlier"))).groupBy("id").agg(F.collect_set("at").alias("places"))
+    places = broadcast_if_small(stored(places, "line_places"), SMALL_ROWS)
+    at = F.inline(F.transform("places", lambda k: F.struct(k.alias("at"), F.get(F.split("text", "\n"), k).alias("line"))))
+    found = texts.join(places, "id").select("id", at).select(F.struct("id", "at").alias("place"), "line")
+    found = stored(found.dropDuplicates(["place"]), "met_lines")
+    pairs = met.join(found.select(F.col("place").alias("later"), F.col("line").alias("one")), "later")
+    pairs = pairs.join(found.select(F.col("place").alias("earlier"), F.col("line").alias("two")), "earlier")
+    return pairs.where(F.levenshtein("one", "two", max_edits) >= 0).select("later.*")
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,11 +87,12 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, id_column: str =
     again = lines.select("hash", "place").join(first, "hash").where("place <> first").select("place.*")
     edited = edited_lines(lines.where(F.length("line") >= MIN_CHARS_EDITED), texts, max_edits)
     removed = again.union(edited).groupBy("id").agg(F.collect_set("at").alias("_removed"))
+    removed = broadcast_if_small(stored(removed.withColumnRenamed("id", id_column), "removed_lines"), SMALL_ROWS)
 
     split = F.split(text_column, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_removed"))
     cleaned = F.array_join(F.transform(left, lambda k: F.get(split, k)), "\n")
-    joined = docs.join(removed.withColumnRenamed("id", id_column), id_column, "left")
+    joined = docs.join(removed, id_column, "left")
     return joined.select(
         *(F.when(F.col("_removed").isNull(), F.col(c)).otherwise(cleaned).alias(c) if c == text_column else c for c in docs.columns),
         F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
-from sensorlake.llm.tables import stored
+from sensorlake.llm.tables import sized, stored
 from sensorlake.llm.texts import TextBatch, mix, shingle_sets, slices
 
 SHINGLE_WORDS = 5
@@ -130,34 +130,40 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
     groups = named.groupBy(*digest).agg(F.min("id").alias("copy_of"))
     copies = stored(named.join(groups, digest).select("id", "n_shingles", "copy_of"), "copies")
     sets = named.join(copies.where("id = copy_of").select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "signature").dropDuplicates(["id"])
-    sets = stored(sets, "representatives")
+    sets = sized(stored(sets, "representatives"), 100_000)
 
     bands = [F.xxhash64(F.lit(k), F.substring("signature", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)]
     buckets = sets.select("id", F.explode(F.array(*bands)).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = stored(buckets.join(shared.select("bucket", "first"), "bucket"), "buckets")
+    shared = sized(stored(buckets.join(shared.select("bucket"), "bucket"), "buckets"), 500_000)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    tried = stored(shared.where("id <> first").select("id", F.col("first").alias("partner")).distinct(), "tried")
-    links = alike(tried, sets, texts, threshold_percent)
-    found = connected_components(links)
+    links = tried = found = None
     turn = 0
     while True:
         turn += 1
-        placed = shared.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        placed = shared.withColumn("component", F.col("id"))
+        if found is not None:
+            placed = shared.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         drawn = F.struct(F.xxhash64(F.lit(turn), "component").alias("c"), F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"))
         ends = placed.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.c <> high.c")
         partner = F.when(F.xxhash64(F.lit(turn), "component") == F.col("low.c"), F.col("high.id")).otherwise(F.col("low.id"))
-        pairs = placed.join(ends, "bucket").select("id", partner.alias("partner"))
-        pairs = pairs.select(F.greatest("id", "partner").alias("id"), F.least("id", "partner").alias("partner")).distinct()
-        pairs = stored(pairs.join(tried, ["id", "partner"], "left_anti"), "tried")
+        # The partner met in most buckets is the likeliest copy; a pair at the threshold misses
+        # all buckets but one five times in a million.
+        met = placed.join(ends, "bucket").select("id", partner.alias("partner")).groupBy("id", "partner").count().where("count > 1")
+        pairs = met.groupBy("id").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner"))
+        if tried is not None:
+            pairs = pairs.join(tried, ["id", "partner"], "left_anti")
+        pairs = stored(pairs, "tried")
         more = alike(pairs, sets, texts, threshold_percent)
         if more.isEmpty():
             break
-        tried, links = tried.union(pairs), links.union(more)
+        tried, links = (pairs, more) if links is None else (tried.union(pairs), links.union(more))
         found = connected_components(links)
 
+    if found is None:
+        found = sets.select("id", F.col("id").alias("component"))
     placed = copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
     placed = placed.groupBy("id").agg(F.min(F.coalesce("component", "copy_of")).alias("component_id"))
     result = described.select("id", "n_shingles").join(placed, "id", "left")

@@ -11,7 +11,7 @@ of variant fields, so that no Python code runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Options for every JSON parse of untrusted text.
@@ -38,6 +38,11 @@ _JSON_SCALAR = (
 )
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let variants of this session hold objects that repeat a key; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_skeleton(text: Column) -> Column:
     """``text`` with every string literal replaced by ``""`` and outer white space removed."""
     blanked = F.regexp_replace(text, _JSON_STRING, '""')
@@ -67,7 +72,7 @@ def _single_container(skeleton: Column) -> Column:
     walked = (depth_walk["depth"] == 0) & (depth_walk["closes"] == 1)
     # Objects and lists whose members hold no further nesting are decided by
     # a regular expression; only deeper nesting pays for the bracket walk.
-    flat = brackets.rlike(r"^(?:\{(?:\[\]|\{\})*\}|\[(?:\[\]|\{\})*\])$")
+    flat = brackets.rlike(r"^(?:\{(?:\[\]|\{\})*+\}|\[(?:\[\]|\{\})*+\])$")
     return (
         skeleton.rlike(r"^[\[{]")
         & skeleton.rlike(r"[\]}]$")
@@ -171,8 +176,9 @@ def _decimal_digit_map() -> tuple[str, str]:
 
 
 _OTHER_DIGITS, _ASCII_DIGITS = _decimal_digit_map()
-# Digits with single underscores between them.
-_DIGITS = r"\p{Nd}(?:_?\p{Nd})*"
+# Digits with single underscores between them. Possessive, so that the length
+# of a number never costs stack.
+_DIGITS = r"\p{Nd}++(?:_\p{Nd}++)*+"
 # A decimal or exponent literal, or nan / inf / infinity in any case.
 FLOAT_LITERAL = (
     rf"^{_FLOAT_WS}*[+-]?(?:(?:(?:{_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)(?:[eE][+-]?{_DIGITS})?"

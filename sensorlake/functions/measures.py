@@ -10,7 +10,7 @@ from sensorlake.config import DEFAULTS
 # An ISO-8601 date and time: 'T' or a space between date and time, seconds
 # required, optional fraction, then 'Z', a +HH:MM / -HH:MM offset or nothing.
 ISO_DATETIME = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 

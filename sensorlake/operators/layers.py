@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import DEFAULTS
-from sensorlake.functions.json_rules import STRICT_JSON_OPTIONS, json_skeleton, strict_json_shape
+from sensorlake.functions.json_rules import STRICT_JSON_OPTIONS, accept_repeated_keys, json_skeleton, strict_json_shape
 from sensorlake.functions.measures import parse_event_time
 
 ENRICHED_FIELDS = (
@@ -56,6 +56,7 @@ def bronze_events(
     processing time, one value for the whole run unless given. ``keep``
     names the record columns carried in front of the parsed fields.
     """
+    accept_repeated_keys(records.sparkSession)
     text = F.col(value).cast("string")
     keep = list(keep)
     # Parse once per record in a projection; emit the typed row through

@@ -241,7 +241,7 @@ def train_anomaly_model(
     """
     if as_of is None:
         as_of = anchor_time(gold)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     rows, weights = prepared_training(gold, as_of, days, threshold)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")

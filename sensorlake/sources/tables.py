@@ -111,6 +111,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder within its file system."""
+    jvm = spark.sparkContext._jvm
+    source_path, target_path = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    return bool(source_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source_path, target_path))
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
 

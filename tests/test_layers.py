@@ -99,7 +99,7 @@ def _iso_utc(text):
 
     if not isinstance(text, str):
         return None
-    m = re.match(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$", text)
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", text)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, zone = m.groups()

@@ -24,7 +24,7 @@ SEQUENCE_LENGTH = 4096
 #: Text that one group packs, about; bounds the memory of a task.
 GROUP_BYTES = 25_000_000
 #: Distinct words whose tokens a worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 750_000
 
 #: Punctuation that a lower-casing word tokenizer always splits from a letter or digit before it.
 _TRAILING = np.zeros(256, bool)
@@ -47,9 +47,21 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of the words, sorted
+        self.begins = np.zeros(0, np.int64)  # where each one's ids begin
+        self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
-        self.bounds = np.zeros(1, np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.array([len(x) for x in coded], np.int64)
+        begins = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.concatenate([self.ids, np.fromiter((i for x in coded for i in x), np.uint32)])
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.begins = np.concatenate([self.begins, begins])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
 
     def _spans(self, batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
         """Words, with punctuation at their end apart."""
@@ -78,18 +90,12 @@ class WordTokenizer:
         distinct, first, which = np.unique(batch.hash_spans(starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
             raw = batch.data.tobytes()
-            words = [raw[starts[k]: ends[k]].decode() for k in first[new]]
-            coded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            self.known.update(zip((keys[k] for k in new), range(len(self.bounds) - 1, len(self.bounds) - 1 + len(new)), strict=True))
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in coded])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in coded for i in x), np.uint32)])
-        row = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[which]
-        begin = self.bounds[row]
-        length = self.bounds[row + 1] - begin
+            self._learn(distinct[new], [raw[starts[k]: ends[k]].decode() for k in first[new]])
+        row = np.searchsorted(self.known, distinct)[which]
+        begin, length = self.begins[row], self.lengths[row]
         after = np.cumsum(length)
         ids = self.ids[np.repeat(begin - after + length, length) + np.arange(after[-1])]
         offsets = np.concatenate([[0], after])[np.searchsorted(starts, batch.offsets)]

@@ -169,3 +169,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Workers serve many tasks; what one has freed should not stay with them.
+        pa.default_memory_pool().release_unused()

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontamination, html_text, language, lines, near_duplicates, packing, passages, quality, url_filter
+from sensorlake.llm import decontamination, html_text, language, lines, near_duplicates, packing, passages, quality, suffixes, url_filter
 from sensorlake.sources.tables import read_table, spread_for_cpu
 
 #: Sites with a standing verdict.
@@ -86,3 +86,9 @@ def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has, too."""
     return passages.find_repeated_passages(_documents(spark, data_dir, "doc_id", "text"))
+
+
+def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses without strings of 50 bytes that an earlier one has, and a digest of the rest."""
+    left = suffixes.remove_repeated_strings(_documents(spark, data_dir, "doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -4,9 +4,9 @@ A string of ``MIN_BYTES`` bytes goes wherever a document with a smaller id
 has it as well. To bring equal strings together, every string is named by the
 smallest hash among its ``GRAM_BYTES``-byte substrings; neighbouring strings
 mostly share that name and form one stretch. Stretches whose name occurs in
-one document only are settled. The distinct others are dealt to tasks by name,
-and each task sorts its share with a suffix array, where equal strings lie
-side by side.
+one document only are settled. The distinct others are dealt to tasks by name.
+Each task puts aside those that repeat nothing, going by hashes, and sorts the
+rest with a suffix array, where equal strings lie side by side.
 
 The suffix array is built by linear grouping: suffixes with equal Lyndon
 prefixes form groups, which are refined from the largest down and then emit
@@ -31,8 +31,8 @@ MIN_BYTES = 50
 GRAM_BYTES = 25
 #: Rows of a table that is sent to every task; a larger one is joined by a shuffle.
 SMALL_ROWS = 1_000_000
-#: Bytes that one suffix array sorts, about.
-ARRAY_BYTES = 400_000
+#: Bytes of stretches in one task's share, about; its suffix array sorts those with a repeated string.
+ARRAY_BYTES = 3_000_000
 #: Distinct stretches of one name from which on their strings are grouped by hash, over all tasks.
 COMMON_NAME = 3_000
 
@@ -72,7 +72,17 @@ def suffix_array(codes: list[int]) -> list[int]:
                 reached.append(to)
         free.append(end)
         if len(reached) == 1:
-            levels = [reached] if counts[group[reached[0]]] > 1 else []
+            to = reached[0]
+            old = group[to]
+            levels = []
+            if counts[old] > 1:
+                group[to], upper = len(members), above[old]
+                above[old] = below[upper] = group[to]
+                members.append(reached)
+                counts.append(1)
+                counts[old] -= 1
+                below.append(old)
+                above.append(upper)
         else:
             by_count: dict[int, list[int]] = {}
             for to, times in Counter(reached).items():
@@ -154,7 +164,7 @@ def _name_places(texts: DataFrame) -> DataFrame:
 
 
 def _cut_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Bytes of the stretches at ``places``, the first place of each distinct one."""
+    """Bytes of the stretches at ``places``, the first place of each distinct one; ``copied`` if more documents have it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -162,18 +172,37 @@ def _cut_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
             parts = found.flatten()
             rows = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
             raw = [text.as_py().encode() for text in batch.column("text")]
-            name, stretch, start, strings = parts.flatten()
+            name, stretch, start, strings, copied = parts.flatten()
             cuts = [raw[row][s: s + n + MIN_BYTES - 1] for row, s, n in zip(rows.tolist(), start.to_pylist(), strings.to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([name, stretch, batch.column("id").take(pa.array(rows)), pa.array(cuts, pa.binary())], ["name", "stretch", "id", "bytes"])
+            yield pa.RecordBatch.from_arrays([name, stretch, batch.column("id").take(pa.array(rows)), pa.array(cuts, pa.binary()), copied],
+                                             ["name", "stretch", "id", "bytes", "copied"])
 
-    lists = places.groupBy("id", "digest").agg(F.collect_list(F.struct("name", "stretch", "start", "strings")).alias("found"))
+    lists = places.groupBy("id", "digest").agg(F.collect_list(F.struct("name", "stretch", "start", "strings", "copied")).alias("found"))
     lists = broadcast_if_small(stored(lists, "stretch_places"), SMALL_ROWS // 50)
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.join(lists, ["id", "digest"]).select("id", "text", "found").mapInArrow(cut, f"name long, stretch long, id {kind}, bytes binary")
+    return texts.join(lists, ["id", "digest"]).select("id", "text", "found").mapInArrow(cut, f"name long, stretch long, id {kind}, bytes binary, copied boolean")
+
+
+def with_repeats(parts: pa.Table) -> pa.Table:
+    """Stretches that other documents have, too, or that share the hash of a string with another stretch."""
+    batch = TextBatch(parts.column("bytes").combine_chunks(), binary=True)
+    starts = np.arange(max(len(batch.data) - MIN_BYTES + 1, 0))
+    owner = np.repeat(np.arange(len(batch)), np.diff(batch.offsets))[: len(starts)]
+    starts = starts[batch.offsets[1:][owner] - starts >= MIN_BYTES]
+    hashes = batch.hash_spans(starts, starts + MIN_BYTES)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    keep = parts.column("copied").to_numpy().copy()
+    keep[owner[starts[order[np.append(same, same + 1)]]]] = True
+    return parts.filter(pa.array(keep))
 
 
 def first_owners(parts: pa.Table) -> pa.Table:
-    """For runs of strings in each stretch, the smallest id that has them, by a suffix array of all stretches."""
+    """For runs of repeated strings in each stretch, the smallest id that has them, by a suffix array."""
+    parts = with_repeats(parts)
+    if not parts.num_rows:
+        return parts.select(["stretch"]).append_column("begin", pa.array([], pa.int32())).append_column(
+            "strings", pa.array([], pa.int32())).append_column("owner", parts.column("id"))
     raw = parts.column("bytes").to_pylist()
     codes = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8).astype(np.int64) + 2
     sizes = np.array([len(x) for x in raw])
@@ -215,7 +244,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     places = _name_places(texts)
     shared = places.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("name")
     places = stored(places.join(broadcast_if_small(stored(shared, "shared_names"), SMALL_ROWS), "name"), "stretches")
-    distinct = places.groupBy("name", "stretch", "strings").agg(F.min(F.struct("id", "digest", "start")).alias("at")).select("name", "stretch", "strings", "at.*")
+    distinct = places.groupBy("name", "stretch", "strings").agg(F.min(F.struct("id", "digest", "start")).alias("at"), F.max("id").alias("last"))
+    distinct = distinct.select("name", "stretch", "strings", "at.*", (F.col("at.id") < F.col("last")).alias("copied"))
     parts = stored(_cut_stretches(texts, distinct), "stretch_bytes")
 
     common = stored(parts.groupBy("name").count().where(F.col("count") > COMMON_NAME).select("name"), "common_names")

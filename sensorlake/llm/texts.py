@@ -53,8 +53,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 class TextBatch:
     """Documents of one Arrow string array as bytes with offsets."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
-        texts = texts.cast(pa.large_string()).fill_null("")
+    def __init__(self, texts: pa.Array, lower: bool = False, binary: bool = False):
+        texts = texts.cast(pa.large_binary() if binary else pa.large_string()).fill_null("")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

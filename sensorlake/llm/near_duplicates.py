@@ -8,9 +8,9 @@ are linked only if the exact Jaccard similarity of their full sets reaches
 the threshold.
 
 Copies with equal sets are folded into one representative first. Within a
-bucket each representative is compared with one partner, never with all, and
-buckets that still hold unconnected documents are visited again with other
-partners until a round finds no link.
+bucket each representative is compared with one partner, never with all.
+Documents outside the main component of a bucket then meet random members of
+it, some at a time, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from sensorlake.llm.texts import TextBatch, mix, shingle_sets, slices
 SHINGLE_WORDS = 5
 #: Bands and coordinates in each: a pair of similarity 0.75 shares no band once in four million.
 BANDS, ROWS = 40, 4
+#: Partners that an unconnected document is compared with in each round after the first.
+PARTNERS = 16
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -139,31 +141,29 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    links = tried = found = None
+    found = shared.select("id").distinct().withColumn("component", F.col("id"))
     turn = 0
     while True:
         turn += 1
-        placed = shared.withColumn("component", F.col("id"))
-        if found is not None:
-            placed = shared.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        drawn = F.struct(F.xxhash64(F.lit(turn), "component").alias("c"), F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"))
-        ends = placed.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.c <> high.c")
-        partner = F.when(F.xxhash64(F.lit(turn), "component") == F.col("low.c"), F.col("high.id")).otherwise(F.col("low.id"))
-        # The partner met in most buckets is the likeliest copy; a pair at the threshold misses
-        # all buckets but one five times in a million.
-        met = placed.join(ends, "bucket").select("id", partner.alias("partner")).groupBy("id", "partner").count().where("count > 1")
-        pairs = met.groupBy("id").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner"))
-        if tried is not None:
-            pairs = pairs.join(tried, ["id", "partner"], "left_anti")
-        pairs = stored(pairs, "tried")
-        more = alike(pairs, sets, texts, threshold_percent)
-        if more.isEmpty():
+        placed = shared.join(found, "id")
+        # First all documents meet by component, then those outside a bucket's main component meet its members.
+        draw = [F.xxhash64(F.lit(turn), "component")] if turn == 1 else [F.xxhash64(F.lit(turn), "bucket", "id")]
+        drawn = F.struct(*draw, F.xxhash64(F.lit(turn), "id"), F.col("component").alias("component"), F.col("id").alias("id"))
+        ends = placed.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
+        partners = F.filter(F.array("low", "high"), lambda end: end.component != F.col("component"))
+        met = placed.join(ends, "bucket").select("id", F.explode(partners).alias("end")).groupBy("id", F.col("end.id").alias("partner")).count()
+        # The partner met in most buckets is the likeliest copy. A document has at most two partners a bucket.
+        ranked = F.sort_array(F.collect_list(F.struct("count", "partner")), asc=False)
+        pairs = met.groupBy("id").agg(F.slice(ranked, 1, 1 if turn == 1 else PARTNERS).alias("best")).select("id", F.explode("best.partner").alias("partner"))
+        links = alike(stored(pairs, "met"), sets, texts, threshold_percent)
+        if links.isEmpty():
             break
-        tried, links = (pairs, more) if links is None else (tried.union(pairs), links.union(more))
-        found = connected_components(links)
+        joined = links.join(found, "id").join(found.select(F.col("id").alias("partner"), F.col("component").alias("other")), "partner")
+        merged = connected_components(joined.select("component", "other").distinct())
+        merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
+        found = found.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component"))
+        found = sized(stored(found, "components_found"), 100_000)
 
-    if found is None:
-        found = sets.select("id", F.col("id").alias("component"))
     placed = copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
     placed = placed.groupBy("id").agg(F.min(F.coalesce("component", "copy_of")).alias("component_id"))
     result = described.select("id", "n_shingles").join(placed, "id", "left")

@@ -238,24 +238,28 @@ def training_set_job(spark: SparkSession, data_dir: str, as_of=None, days: int =
     return T.training_set(_gold(spark, data_dir), as_of, days, threshold)
 
 
-def label_distribution_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def label_distribution_job(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULTS.train_window_days,
+                           threshold: float = DEFAULTS.label_threshold) -> DataFrame:
     """Training rows per label."""
-    return T.label_distribution(T.training_set(_gold(spark, data_dir), as_of))
+    return T.label_distribution(T.training_set(_gold(spark, data_dir), as_of, days, threshold))
 
 
-def class_weights_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def class_weights_job(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULTS.train_window_days,
+                      threshold: float = DEFAULTS.label_threshold) -> DataFrame:
     """Per-label class weights; fails when a class is missing."""
-    return T.class_weight_table(T.training_set(_gold(spark, data_dir), as_of))
+    return T.class_weight_table(T.training_set(_gold(spark, data_dir), as_of, days, threshold))
 
 
-def feature_vectors_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def feature_vectors_job(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULTS.train_window_days,
+                        threshold: float = DEFAULTS.label_threshold) -> DataFrame:
     """The model's input vector of each training row."""
-    return T.feature_vectors(T.training_set(_gold(spark, data_dir), as_of))
+    return T.feature_vectors(T.training_set(_gold(spark, data_dir), as_of, days, threshold))
 
 
-def train_test_split_job(spark: SparkSession, data_dir: str, as_of=None, seed: int = DEFAULTS.split_seed) -> DataFrame:
+def train_test_split_job(spark: SparkSession, data_dir: str, as_of=None, seed: int = DEFAULTS.split_seed,
+                         days: int = DEFAULTS.train_window_days, threshold: float = DEFAULTS.label_threshold) -> DataFrame:
     """Each training row tagged 'train' or 'test'."""
-    split = T.train_test_split(T.training_set(_gold(spark, data_dir), as_of), seed)
+    split = T.train_test_split(T.training_set(_gold(spark, data_dir), as_of, days, threshold), seed)
     return split.select("device_id", "window_start", "window_end", "label", "split")
 
 
@@ -279,11 +283,13 @@ def model_selection_job(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 
 def train_anomaly_model_job(
-    spark: SparkSession, data_dir: str, as_of=None, env: str = DEFAULTS.env, registry_root: str | None = None
+    spark: SparkSession, data_dir: str, as_of=None, env: str = DEFAULTS.env, registry_root: str | None = None,
+    days: int = DEFAULTS.train_window_days, threshold: float = DEFAULTS.label_threshold, model_name: str = DEFAULTS.model_name,
 ) -> DataFrame:
     """One training run on gold; returns its report row."""
     run = MD.train_anomaly_model(
-        spark, _gold(spark, data_dir), _registry(spark, data_dir, registry_root), as_of=as_of, env=env
+        spark, _gold(spark, data_dir), _registry(spark, data_dir, registry_root), as_of=as_of,
+        days=days, threshold=threshold, env=env, model_name=model_name,
     )
     return spark.createDataFrame([run["report"]], MD.TRAINING_REPORT_SCHEMA)
 

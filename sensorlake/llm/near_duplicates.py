@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
@@ -29,8 +29,10 @@ from sensorlake.llm.texts import TextBatch, mix, shingle_sets, slices
 SHINGLE_WORDS = 5
 #: Bands and coordinates in each: a pair of similarity 0.75 shares no band once in four million.
 BANDS, ROWS = 40, 4
-#: Partners that an unconnected document is compared with in each round after the first.
-PARTNERS = 16
+#: Runs of coordinates that split a bucket which holds several components: length, and how far ahead of the band each starts.
+RUNS = ((ROWS, 0), (8, 0), (8, 2), (12, 0), (12, 1), (12, 2), (12, 3), (16, 0), (16, 2))
+#: Partners that a document is compared with in each round after the first.
+PARTNERS = 32
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -116,6 +118,49 @@ def alike(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold_percent
     return stored(both.select("id", "partner", "t1", "t2").mapInArrow(confirm, schema), "links")
 
 
+def _bucket(band: Column, rows: int, before: int = 0) -> Column:
+    """Hash of ``rows`` coordinates of the signature, taken as a ring, from ``before`` coordinates ahead of a band."""
+    size = BANDS * ROWS
+    start = (ROWS * band - before + size) % size
+    ring = F.concat("signature", F.substring("signature", 1, 2 * max(rows for rows, _ in RUNS)))
+    return F.xxhash64(start, F.lit(rows), F.substring(ring, 2 * start + 1, F.lit(2 * rows)))
+
+
+def _first_partners(shared: DataFrame) -> DataFrame:
+    """For each document of the buckets, the likeliest copy among the two ends of its buckets."""
+    drawn = F.struct(F.xxhash64("id").alias("draw"), "id")
+    ends = shared.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
+    met = shared.join(ends, "bucket").select("id", F.explode(F.array("low.id", "high.id")).alias("partner"))
+    met = met.where("id != partner").groupBy("id", "partner").count()
+    return met.groupBy("id").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner"))
+
+
+def _further_partners(shared: DataFrame, found: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """For documents that share a bucket with a larger component, the likeliest copies outside their own.
+
+    A bucket with several components is split by ever longer runs of
+    coordinates. In each part a document meets one random member and one of
+    the largest component, so those that agree on long runs meet most often.
+    """
+    placed = shared.join(found, "id")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two")
+    placed = placed.join(mixed.select("bucket"), "bucket").join(sets.select("id", "signature"), "id")
+    parts = F.array(*(_bucket(F.col("band"), rows, before) for rows, before in RUNS))
+    placed = placed.select("id", "component", "members", F.explode(parts).alias("part"))
+    draw = F.xxhash64(F.lit(turn), "part", "id").alias("draw")
+    rank = F.struct("members", "component")
+    drawn = placed.groupBy("part").agg(
+        F.min(F.struct(draw, rank.alias("rank"), "id")).alias("any"),
+        F.max(F.struct(rank.alias("rank"), draw, "id")).alias("main"),
+    )
+    ends = F.array(*(F.struct(f"{end}.rank", f"{end}.id") for end in ("any", "main")))
+    met = placed.join(drawn, "part").select("id", rank.alias("own"), F.explode(ends).alias("end")).where("end.rank > own")
+    met = met.groupBy("id", F.col("end.id").alias("partner")).count()
+    # A document has at most two partners in each part, so these lists are short.
+    ranked = F.sort_array(F.collect_list(F.struct("count", "partner")), asc=False)
+    return met.groupBy("id").agg(F.slice(ranked, 1, PARTNERS).alias("best")).select("id", F.explode("best.partner").alias("partner"))
+
+
 def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -134,27 +179,17 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
     sets = named.join(copies.where("id = copy_of").select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "signature").dropDuplicates(["id"])
     sets = sized(stored(sets, "representatives"), 100_000)
 
-    bands = [F.xxhash64(F.lit(k), F.substring("signature", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)]
-    buckets = sets.select("id", F.explode(F.array(*bands)).alias("bucket"))
+    bands = F.array(*(_bucket(F.lit(k), ROWS) for k in range(BANDS)))
+    buckets = sets.select("id", F.posexplode(bands).alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     shared = sized(stored(buckets.join(shared.select("bucket"), "bucket"), "buckets"), 500_000)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    found = shared.select("id").distinct().withColumn("component", F.col("id"))
-    turn = 0
+    found = shared.select("id").distinct().withColumn("component", F.col("id")).withColumn("members", F.lit(1).cast("long"))
+    turn = 1
+    pairs = _first_partners(shared)
     while True:
-        turn += 1
-        placed = shared.join(found, "id")
-        # First all documents meet by component, then those outside a bucket's main component meet its members.
-        draw = [F.xxhash64(F.lit(turn), "component")] if turn == 1 else [F.xxhash64(F.lit(turn), "bucket", "id")]
-        drawn = F.struct(*draw, F.xxhash64(F.lit(turn), "id"), F.col("component").alias("component"), F.col("id").alias("id"))
-        ends = placed.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
-        partners = F.filter(F.array("low", "high"), lambda end: end.component != F.col("component"))
-        met = placed.join(ends, "bucket").select("id", F.explode(partners).alias("end")).groupBy("id", F.col("end.id").alias("partner")).count()
-        # The partner met in most buckets is the likeliest copy. A document has at most two partners a bucket.
-        ranked = F.sort_array(F.collect_list(F.struct("count", "partner")), asc=False)
-        pairs = met.groupBy("id").agg(F.slice(ranked, 1, 1 if turn == 1 else PARTNERS).alias("best")).select("id", F.explode("best.partner").alias("partner"))
         links = alike(stored(pairs, "met"), sets, texts, threshold_percent)
         if links.isEmpty():
             break
@@ -162,7 +197,10 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
         merged = connected_components(joined.select("component", "other").distinct())
         merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
         found = found.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component"))
-        found = sized(stored(found, "components_found"), 100_000)
+        found = found.join(found.groupBy("component").agg(F.count("*").alias("members")), "component")
+        found = sized(stored(found.select("id", "component", "members"), "components_found"), 100_000)
+        turn += 1
+        pairs = _further_partners(shared, found, sets, turn)
 
     placed = copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
     placed = placed.groupBy("id").agg(F.min(F.coalesce("component", "copy_of")).alias("component_id"))

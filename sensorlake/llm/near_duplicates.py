@@ -142,20 +142,19 @@ def _further_partners(shared: DataFrame, found: DataFrame, sets: DataFrame, turn
     coordinates. In each part a document meets one random member and one of
     the largest component, so those that agree on long runs meet most often.
     """
-    placed = shared.join(found, "id")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two")
-    placed = placed.join(mixed.select("bucket"), "bucket").join(sets.select("id", "signature"), "id")
+    placed = shared.join(found.select("id", F.struct("members", "component").alias("rank")), "id")
+    mixed = placed.groupBy("bucket").agg(F.min("rank").alias("least"), F.max("rank").alias("top")).where("least < top")
+    placed = placed.join(mixed.select("bucket", "top"), "bucket").join(sets.select("id", "signature"), "id")
     parts = F.array(*(_bucket(F.col("band"), rows, before) for rows, before in RUNS))
-    placed = placed.select("id", "component", "members", F.explode(parts).alias("part"))
+    placed = stored(placed.select("id", "rank", F.expr("rank < top").alias("seeks"), parts.alias("parts")), "mixed_buckets")
     draw = F.xxhash64(F.lit(turn), "part", "id").alias("draw")
-    rank = F.struct("members", "component")
-    drawn = placed.groupBy("part").agg(
-        F.min(F.struct(draw, rank.alias("rank"), "id")).alias("any"),
-        F.max(F.struct(rank.alias("rank"), draw, "id")).alias("main"),
-    )
+    drawn = placed.select("id", "rank", F.explode("parts").alias("part")).groupBy("part").agg(
+        F.min(F.struct(draw, "rank", "id")).alias("any"), F.max(F.struct("rank", draw, "id")).alias("main"), F.min("rank").alias("least"))
+    # Members of a bucket's largest component look for nobody there.
+    seeking = placed.where("seeks").select("id", F.col("rank").alias("own"), F.explode("parts").alias("part"))
     ends = F.array(*(F.struct(f"{end}.rank", f"{end}.id") for end in ("any", "main")))
-    met = placed.join(drawn, "part").select("id", rank.alias("own"), F.explode(ends).alias("end")).where("end.rank > own")
-    met = met.groupBy("id", F.col("end.id").alias("partner")).count()
+    met = seeking.join(drawn.where("least < main.rank"), "part").select("id", "own", F.explode(ends).alias("end"))
+    met = met.where("end.rank > own").groupBy("id", F.col("end.id").alias("partner")).count()
     # A document has at most two partners in each part, so these lists are short.
     ranked = F.sort_array(F.collect_list(F.struct("count", "partner")), asc=False)
     return met.groupBy("id").agg(F.slice(ranked, 1, PARTNERS).alias("best")).select("id", F.explode("best.partner").alias("partner"))

@@ -9,8 +9,8 @@ the threshold.
 
 Copies with equal sets are folded into one representative first. Within a
 bucket each representative is compared with one partner, never with all.
-Documents outside the main component of a bucket then meet random members of
-it, some at a time, until a round finds no link.
+Documents outside the largest component of a bucket then meet members of
+larger ones, the likeliest copies first, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ BANDS, ROWS = 40, 4
 RUNS = ((ROWS, 0), (8, 0), (8, 2), (12, 0), (12, 1), (12, 2), (12, 3), (16, 0), (16, 2))
 #: Partners that a document is compared with in each round after the first.
 PARTNERS = 32
+#: Tasks over which a group of equal copies is spread.
+COPY_TASKS = 16
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -173,8 +175,12 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
     described = stored(describe_sets(docs, id_column, text_column), "sets")
     digest = ["n_shingles", "digest_1", "digest_2"]
     named = described.where("n_shingles > 0 and id is not null")
-    groups = named.groupBy(*digest).agg(F.min("id").alias("copy_of"))
-    copies = stored(named.join(groups, digest).select("id", "n_shingles", "copy_of"), "copies")
+    # Each group's row goes to several tasks, so that a huge group of equal copies does not meet in one.
+    groups = named.groupBy(*digest).agg(F.min("id").alias("copy_of"), F.count("*").alias("copies")).where("copies > 1")
+    groups = groups.select(*digest, "copy_of", F.explode(F.sequence(F.lit(0), F.lit(COPY_TASKS - 1))).alias("share"))
+    shares = named.select("id", *digest, F.pmod(F.xxhash64("id"), F.lit(COPY_TASKS)).cast("int").alias("share"))
+    copies = shares.join(groups, [*digest, "share"], "left").select("id", "n_shingles", F.coalesce("copy_of", "id").alias("copy_of"))
+    copies = stored(copies, "copies")
     sets = named.join(copies.where("id = copy_of").select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "signature").dropDuplicates(["id"])
     sets = sized(stored(sets, "representatives"), 100_000)
 

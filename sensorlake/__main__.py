@@ -2,6 +2,7 @@
 
     python -m sensorlake device_metrics /data/telemetry --output /data/gold
     python -m sensorlake top_risky_devices /data/telemetry --show 20
+    python -m sensorlake refresh_all /data/telemetry --root /data/deployment
 
 The job name is a batch job of ``sensorlake.plans.jobs`` or a streaming job of
 ``sensorlake.streaming.jobs`` without its ``_job`` suffix. The result is
@@ -33,11 +34,12 @@ def main(argv=None) -> None:
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--output", help="write the result as Parquet to this path")
     target.add_argument("--show", type=int, default=20, help="print this many rows (default 20)")
+    parser.add_argument("--root", help="streaming jobs: keep tables and checkpoints here and continue from them")
     args = parser.parse_args(argv)
 
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"sensorlake-{args.job}").getOrCreate()
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"root": args.root} if args.root else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -308,14 +308,18 @@ def champion_model_job(spark: SparkSession, data_dir: str, model_name: str | Non
 def score_anomalies_job(
     spark: SparkSession, data_dir: str, as_of=None, since=None, registry_root: str | None = None
 ) -> DataFrame:
-    """Train the champion on gold, load it back, score gold and upsert the scores.
+    """Score gold with the champion and upsert the scores.
+
+    The champion is the one stored under ``registry_root``; without one, a
+    model is trained on gold first.
 
     Returns the scored rows; the merged predictions table is written under
     the workspace, starting from ``device_anomalies``.
     """
     gold = _gold(spark, data_dir)
     registry = _registry(spark, data_dir, registry_root)
-    MD.train_anomaly_model(spark, gold, registry, as_of=as_of)
+    if not registry.has_model(DEFAULTS.model_name):
+        MD.train_anomaly_model(spark, gold, registry, as_of=as_of)
     model, _ = registry.load_champion(DEFAULTS.model_name)
     stamp = U.run_time(spark)
     to_score = gold if since is None else gold.filter(F.col("window_end") >= D.as_of_column(since))
@@ -331,7 +335,7 @@ def score_anomalies_job(
     return scored
 
 
-def score_since_job(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def score_since_job(spark: SparkSession, data_dir: str, since=None, registry_root: str | None = None) -> DataFrame:
     """Incremental scoring of gold windows ending at or after ``since``.
 
     Without ``since`` the bound is the start of the freshest day of gold data.
@@ -340,4 +344,4 @@ def score_since_job(spark: SparkSession, data_dir: str, since=None) -> DataFrame
         gold = _gold(spark, data_dir)
         anchor = MD.anchor_time(gold)
         since = anchor.replace(hour=0, minute=0, second=0, microsecond=0)
-    return score_anomalies_job(spark, data_dir, since=since)
+    return score_anomalies_job(spark, data_dir, since=since, registry_root=registry_root)

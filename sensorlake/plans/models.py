@@ -176,6 +176,11 @@ class ModelRegistry:
             out = out.unionByName(f)
         return out
 
+    def has_model(self, model_name: str) -> bool:
+        """True if this folder itself holds a registered version, not only the seed history."""
+        own = ModelRegistry(self.spark, self.root).runs()
+        return not own.filter((F.col("model_name") == model_name) & F.col("model_version").isNotNull()).isEmpty()
+
     def next_version(self, model_name: str) -> int:
         top = self.runs().filter(F.col("model_name") == model_name).agg(F.max("model_version")).first()[0]
         return 1 if top is None else int(top) + 1

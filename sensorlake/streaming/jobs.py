@@ -1,9 +1,10 @@
 """Streaming jobs over the input tables: each runs its stages and returns the result table.
 
-Input tables are read as file streams. Each job writes its tables and
-checkpoints under a fresh folder of the shared workspace, drains the
-available input with awaited available-now stages and returns the table
-the stage produced.
+Input tables are read as file streams. Each job drains the available input
+with awaited available-now stages and returns the table the last stage
+produced. Tables and checkpoints go to ``root``; a later call with the same
+``root`` continues from them and handles only new input. Without it a call
+starts from empty tables in a fresh folder of the shared workspace.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from sensorlake.sources.tables import new_workspace, read_table, stream_path
 from sensorlake.streaming import pipeline as P
 
 
-def _paths(spark: SparkSession, job: str) -> P.LayerPaths:
-    return P.LayerPaths(new_workspace(spark, job))
+def _paths(spark: SparkSession, job: str, root: str | None = None) -> P.LayerPaths:
+    return P.LayerPaths(root or new_workspace(spark, job))
 
 
-def stream_enrich_job(spark: SparkSession, data_dir: str, starting: str = "earliest") -> DataFrame:
+def stream_enrich_job(spark: SparkSession, data_dir: str, starting: str = "earliest", root: str | None = None) -> DataFrame:
     """Enrich the raw message stream; returns the enriched records decoded."""
-    paths = _paths(spark, "stream-enrich")
+    paths = _paths(spark, "stream-enrich", root)
     P.drain(
         P.run_enrich_stream(
             spark,
@@ -49,31 +50,31 @@ def decoded_enriched(spark: SparkSession, enriched_path: str) -> DataFrame:
     return parsed.select("message_id", *[F.col(f"r.{n}").alias(n) for n, _ in L.ENRICHED_FIELDS])
 
 
-def stream_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream ``enriched_events`` into a bronze table; returns the table."""
-    paths = _paths(spark, "stream-bronze")
+    paths = _paths(spark, "stream-bronze", root)
     P.drain(P.run_bronze_stream(spark, stream_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
     return P.read_layer(spark, paths.bronze, P.BRONZE_SCHEMA)
 
 
-def stream_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream bronze, then silver from it; returns the silver table."""
-    paths = _paths(spark, "stream-silver")
+    paths = _paths(spark, "stream-silver", root)
     P.drain(P.run_bronze_stream(spark, stream_path(data_dir, "enriched_events"), paths.bronze, paths.checkpoint("bronze")))
     P.drain(P.run_silver_stream(spark, paths.bronze, paths.silver, paths.checkpoint("silver")))
     return P.read_layer(spark, paths.silver, P.BRONZE_SCHEMA)
 
 
-def stream_device_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_metrics_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream bronze, silver and watermarked gold; returns the gold table."""
-    paths = _paths(spark, "stream-gold")
+    paths = _paths(spark, "stream-gold", root)
     P.refresh_layers(spark, stream_path(data_dir, "enriched_events"), paths)
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
 
 
-def refresh_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scheduled refresh from empty tables: bronze, silver, gold in order."""
-    paths = _paths(spark, "refresh-layers")
+def refresh_layers_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One scheduled refresh: bronze, silver, gold in order."""
+    paths = _paths(spark, "refresh-layers", root)
     P.refresh_layers(spark, stream_path(data_dir, "enriched_events"), paths)
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
 
@@ -86,9 +87,9 @@ def stream_late_data_job(spark: SparkSession, data_dir: str, trigger_interval: s
     return P.late_readings(silver, "broker_ts", trigger_interval)
 
 
-def stream_raw_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Chained streams: enrich, bronze, silver and watermarked gold, each checkpointed."""
-    paths = _paths(spark, "stream-raw-to-gold")
+    paths = _paths(spark, "stream-raw-to-gold", root)
     P.drain(
         P.run_enrich_stream(
             spark,
@@ -108,10 +109,10 @@ def stream_raw_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
 
 
-def refresh_all_job(spark: SparkSession, data_dir: str, env: str = DEFAULTS.env) -> DataFrame:
+def refresh_all_job(spark: SparkSession, data_dir: str, env: str = DEFAULTS.env, root: str | None = None) -> DataFrame:
     """The scheduled refresh: layers, then training, champion scoring of all
     gold and the predictions upsert. Returns the predictions table."""
-    paths = _paths(spark, "refresh-all")
+    paths = _paths(spark, "refresh-all", root)
     P.refresh_layers(spark, stream_path(data_dir, "enriched_events"), paths)
     gold = P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
     registry = MD.ModelRegistry(spark, paths.registry, seed_runs=read_table(spark, data_dir, "model_runs"))

@@ -81,3 +81,16 @@ def test_scoring_since_a_bound_leaves_older_predictions(spark, trained, data_roo
     assert older.exceptAll(merged).count() == 0
     assert merged.filter(F.col("window_end") < F.lit(since)).count() == older.count()
     assert merged.filter(F.col("scored_at") == F.lit(run_at)).count() == scored.distinct().count()
+
+
+def test_scoring_job_uses_the_stored_champion(spark, trained, data_root, monkeypatch):
+    from sensorlake.plans import jobs
+
+    gold, _, registry, _ = trained
+    monkeypatch.setattr(MD, "train_anomaly_model", lambda *args, **kwargs: pytest.fail("a stored champion needs no training"))
+    since = MD.anchor_time(gold).replace(hour=0, minute=0, second=0, microsecond=0)
+    scored = jobs.score_since_job(spark, os.path.join(data_root, "sf0.01"), registry_root=registry.root)
+    expected = gold.filter(MD._complete_inputs() & (F.col("window_end") >= F.lit(since)))
+    assert scored.count() == expected.count() > 0
+    keys = ["device_id", "window_start", "window_end"]
+    assert scored.select(keys).exceptAll(expected.select(keys)).isEmpty()

@@ -25,6 +25,7 @@ from sensorlake.llm.texts import TextBatch, slices
 
 ORDER = 3
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 
 
 def coded_bytes(batch: TextBatch) -> np.ndarray:
@@ -138,7 +139,7 @@ def learn_languages(
 
 def code_texts(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray]:
     """Best language and its probability for each text; ``und`` and 0 without a letter."""
-    letters = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    letters = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
     best, chance = np.full(len(letters), UNKNOWN, dtype=object), np.zeros(len(letters))
     if model is not None and letters.any():
         batch = TextBatch(texts.filter(pa.array(letters)), lower=True)
@@ -170,12 +171,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_column:
     return docs.select(id_column, text_column).mapInArrow(identify, f"{id_column} {kind}, lang_pred string, score double")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose language is told with ``min_score`` or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column, 1_000_000):
-            yield batch.filter(pa.array(code_texts(batch.column(text_column), shared.value)[1] >= min_score))
+def drop_unidentified(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, that have a letter: only texts without one are in no language.
 
-    return docs.mapInArrow(keep, docs.schema)
+    A low score does not count against a text: a few words can belong to
+    several languages, and the text's own may not be among the learned ones.
+    """
+    return docs.where(F.col(text_column).rlike(LETTER))

@@ -22,6 +22,8 @@ from sensorlake.llm.tables import broadcast_if_small, stored
 MIN_CHARS = 20
 #: Shorter lines must match exactly: their segments would meet by chance.
 MIN_CHARS_EDITED = 60
+#: What a line of text has at least once.
+WORD = r"[\p{L}\p{N}]"
 #: Documents with marked lines that are sent to every task; more are joined by a shuffle.
 SMALL_ROWS = 200_000
 
@@ -97,3 +99,22 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, id_column: str =
         *(F.when(F.col("_removed").isNull(), F.col(c)).otherwise(cleaned).alias(c) if c == text_column else c for c in docs.columns),
         F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"),
     )
+
+
+def drop_leftovers(cleaned: DataFrame, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``cleaned`` without the documents that lost lines and have nothing of their own left.
+
+    ``cleaned`` is the result of ``remove_repeated_lines`` for ``docs``. A
+    document stays if it lost nothing, has a line of ``MIN_CHARS`` characters
+    left, or a shorter one with a letter or digit that no earlier document has.
+    """
+    split = F.split(text_column, "\n")
+    doubtful = (F.col("removed_lines") > 0) & ~F.exists(split, lambda line: (F.length(line) >= MIN_CHARS) & line.rlike(WORD))
+    left = cleaned.where(doubtful).select(F.col(id_column).alias("id"), F.explode(split).alias("line")).where(F.col("line").rlike(WORD))
+    left = broadcast_if_small(stored(left.distinct(), "short_lines"), SMALL_ROWS)
+    short = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("first"), F.explode(split).alias("line")).where(F.length("line") < MIN_CHARS)
+    first = short.join(left.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min("first").alias("first"))
+    own = left.join(first, "line").where("id = first").select("id").distinct()
+    gone = cleaned.where(doubtful).select(F.col(id_column).alias("id")).distinct().join(own, "id", "left_anti")
+    gone = broadcast_if_small(stored(gone.withColumnRenamed("id", id_column), "leftovers"), SMALL_ROWS)
+    return cleaned.join(gone, id_column, "left_anti")

@@ -10,7 +10,10 @@ the threshold.
 Copies with equal sets are folded into one representative first. Within a
 bucket each representative is compared with one partner, never with all.
 Documents outside the largest component of a bucket then meet members of
-larger ones, the likeliest copies first, until a round finds no link.
+larger ones, the likeliest copies first, until a round finds no link. Most
+components are whole by then. At last every document meets all members of its
+buckets that are still in other components, block by block, so that no link
+between components is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ RUNS = ((ROWS, 0), (8, 0), (8, 2), (12, 0), (12, 1), (12, 2), (12, 3), (16, 0),
 PARTNERS = 32
 #: Tasks over which a group of equal copies is spread.
 COPY_TASKS = 16
+#: Documents and shingles in one block of a bucket, about.
+BLOCK_DOCS, BLOCK_SHINGLES = 500, 500_000
+#: Bytes of signatures or shingles in one task's share of the blocks, about.
+SHARE_BYTES = 16_000_000
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -162,6 +169,119 @@ def _further_partners(shared: DataFrame, found: DataFrame, sets: DataFrame, turn
     return met.groupBy("id").agg(F.slice(ranked, 1, PARTNERS).alias("best")).select("id", F.explode("best.partner").alias("partner"))
 
 
+def _blocks(shared: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """Buckets with several components, in blocks that together bring each two of their components' members together.
+
+    Members of a bucket's largest component are hosts only; the others are
+    hosts and also seek. A block has a part of the seekers and a part of the hosts.
+    """
+    placed = shared.join(found.select("id", "component", F.struct("members", "component").alias("rank")), "id")
+    placed = placed.join(sets.select("id", "n_shingles"), "id")
+    mixed = placed.groupBy("bucket").agg(F.min("rank").alias("least"), F.max("rank").alias("top"), F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+    mixed = mixed.where("least < top")
+    outside = placed.join(mixed.select("bucket", "top"), "bucket").where("rank < top").groupBy("bucket").agg(
+        F.count("*").alias("n_seek"), F.sum("n_shingles").alias("total_seek"))
+
+    def parts(count: str, total: str) -> Column:
+        return F.greatest(F.ceil(F.col(count) / BLOCK_DOCS), F.ceil(F.col(total) / BLOCK_SHINGLES)).cast("long")
+
+    mixed = mixed.join(outside, "bucket").select("bucket", "top", parts("n", "total").alias("host_parts"), parts("n_seek", "total_seek").alias("seek_parts"))
+    placed = placed.join(mixed, "bucket")
+    draw = F.xxhash64("id", "bucket")
+    hosts = placed.select("id", "component", "band", "bucket", F.lit(False).alias("seeks"), (F.col("rank") < F.col("top")).alias("outside"),
+                          F.pmod(draw, "host_parts").alias("host"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("seek_parts") - 1)).alias("seek"))
+    seekers = placed.where("rank < top").select("id", "component", "band", "bucket", F.lit(True).alias("seeks"), F.lit(True).alias("outside"),
+                                                F.explode(F.sequence(F.lit(0).cast("long"), F.col("host_parts") - 1)).alias("host"), F.pmod(draw, "seek_parts").alias("seek"))
+    both = hosts.unionByName(seekers)
+    return both.select(F.xxhash64("bucket", "host", "seek").alias("block"), "band", "id", "component", "seeks", "outside")
+
+
+def _by_block(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the seekers and of the hosts of each block."""
+    blocks, seeks = table.column("block").to_numpy(), table.column("seeks").to_numpy()
+    order = np.lexsort((seeks, blocks))
+    for rows in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+        cut = int(np.searchsorted(seeks[rows], True))
+        if 0 < cut < len(rows):
+            yield rows[cut:], rows[:cut]
+
+
+def unmet_links(shared: DataFrame, found: DataFrame, sets: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links (component, other) between all components that share a bucket, from the exact similarity of their members.
+
+    Every two documents of a bucket are compared unless they are in one
+    component. Signatures go first, as in ``alike``, and only in the first
+    band that two documents share; what passes is compared by full sets.
+    """
+    least = threshold_percent / 150
+
+    def near(table: pa.Table) -> pa.Table:
+        coded = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2").reshape(-1, BANDS * ROWS)
+        bands = coded.view("<u8")
+        component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+        names = np.unique(table.column("id").to_numpy(), return_inverse=True)[1]
+        outside, band = table.column("outside").to_numpy(), table.column("band").to_numpy()
+        keep = np.zeros(table.num_rows, bool)
+        for seekers, hosts in _by_block(table):
+            for row in seekers.tolist():
+                # Two seekers would meet twice.
+                other = hosts[(component[hosts] != component[row]) & (~outside[hosts] | (names[hosts] > names[row]))]
+                if band[row]:
+                    other = other[~(bands[other, :band[row]] == bands[row, :band[row]]).any(axis=1)]
+                other = other[(coded[other] == coded[row]).mean(axis=1) >= least]
+                keep[other] = True
+                keep[row] = len(other) > 0
+        return table.select(["block", "id", "component", "seeks"]).filter(pa.array(keep))
+
+    def linked(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+        one, two = [], []
+        for seekers, hosts in _by_block(table):
+            known, codes = np.unique(np.concatenate([sets[k] for k in hosts]), return_inverse=True)
+            begins = np.cumsum(sizes[hosts]) - sizes[hosts]
+            for row in seekers.tolist():
+                at = np.minimum(np.searchsorted(known, sets[row]), len(known) - 1)
+                has = np.zeros(len(known), np.int64)
+                has[at[known[at] == sets[row]]] = 1
+                both = np.add.reduceat(has[codes], begins)
+                met = hosts[(100 * both >= threshold_percent * (sizes[row] + sizes[hosts] - both)) & (component[hosts] != component[row])]
+                # One link to each component is enough.
+                met = met[np.unique(component[met], return_index=True)[1]]
+                one += [row] * len(met)
+                two += met.tolist()
+        name = table.column("component")
+        return pa.table({"component": name.take(pa.array(one, pa.int64())), "other": name.take(pa.array(two, pa.int64()))})
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            runs, offsets = shingle_sets(TextBatch(batch.column("text"), lower=True), SHINGLE_WORDS)
+            coded = [np.unique(runs[offsets[k]: offsets[k + 1]]).tobytes() for k in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(coded, pa.binary())], ["id", "shingles"])
+
+    def share(size: int) -> Column:
+        return F.pmod(F.xxhash64("block"), F.lit(size // SHARE_BYTES + 1)).alias("share")
+
+    kind = found.schema["id"].dataType.simpleString()
+    blocks = stored(_blocks(shared, found, sets), "blocks")
+    signed = blocks.join(sets.select("id", "signature"), "id")
+    close = stored(signed.groupBy(share(blocks.count() * 2 * BANDS * ROWS)).applyInArrow(near, f"block long, id {kind}, component {kind}, seeks boolean"), "close_blocks")
+    needed = stored(texts.join(close.select("id").distinct(), "id", "left_semi").mapInArrow(shingles, f"id {kind}, shingles binary"), "shingles")
+    size = close.join(sets.select("id", "n_shingles"), "id").agg(F.sum("n_shingles")).first()[0] or 0
+    links = close.join(needed, "id").groupBy(share(8 * size)).applyInArrow(linked, f"component {kind}, other {kind}")
+    return stored(links.distinct(), "last_links")
+
+
+def _merge(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` with the components joined that ``links`` (component, other) connect."""
+    merged = connected_components(links)
+    merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
+    found = found.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component"))
+    found = found.join(found.groupBy("component").agg(F.count("*").alias("members")), "component")
+    return sized(stored(found.select("id", "component", "members"), "components_found"), 100_000)
+
+
 def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -199,13 +319,10 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
         if links.isEmpty():
             break
         joined = links.join(found, "id").join(found.select(F.col("id").alias("partner"), F.col("component").alias("other")), "partner")
-        merged = connected_components(joined.select("component", "other").distinct())
-        merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
-        found = found.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component"))
-        found = found.join(found.groupBy("component").agg(F.count("*").alias("members")), "component")
-        found = sized(stored(found.select("id", "component", "members"), "components_found"), 100_000)
+        found = _merge(found, joined.select("component", "other").distinct())
         turn += 1
         pairs = _further_partners(shared, found, sets, turn)
+    found = _merge(found, unmet_links(shared, found, sets, texts, threshold_percent))
 
     placed = copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
     placed = placed.groupBy("id").agg(F.min(F.coalesce("component", "copy_of")).alias("component_id"))

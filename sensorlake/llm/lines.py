@@ -1,11 +1,13 @@
-"""Removal of lines repeated across a corpus, exactly or up to a few edits.
+"""Removal of lines repeated across a corpus, exactly or up to a few edits or words.
 
 Equal lines are found by hash. Longer lines also match with up to
 ``max_edits`` edits: a line is split into ``max_edits`` + 1 segments, of which
 at least one survives that many edits. Each line is indexed by its own
 segments and looks up, in the index of lines of its length and slightly
-shorter ones, every substring that such a segment could have become. Lines
-that meet are confirmed with a banded edit distance.
+shorter ones, every substring that such a segment could have become. In
+the same way lines match with a changed word, or a few in long lines: there the
+segments and shifts count words. Lines that meet are confirmed with a banded
+edit distance over their characters or words.
 
 Everything runs as DataFrame expressions. Hashes and positions are shuffled,
 texts only where the documents with marked lines are too many to broadcast.
@@ -22,36 +24,67 @@ from sensorlake.llm.tables import broadcast_if_small, stored
 MIN_CHARS = 20
 #: Shorter lines must match exactly: their segments would meet by chance.
 MIN_CHARS_EDITED = 60
+#: Lines of fewer words must keep them all.
+MIN_WORDS_CHANGED = 4
+#: One word may differ, and one more for each so many words, up to a limit.
+WORDS_PER_CHANGE, MAX_CHANGED = 40, 3
 #: What a line of text has at least once.
 WORD = r"[\p{L}\p{N}]"
 #: Documents with marked lines that are sent to every task; more are joined by a shuffle.
 SMALL_ROWS = 200_000
 
 
-def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
+def changed_words(count: Column) -> Column:
+    """How many words of a line with ``count`` words may be replaced, inserted or dropped."""
+    return F.when(count < MIN_WORDS_CHANGED, 0).otherwise(F.least(F.floor(count / WORDS_PER_CHANGE) + 1, F.lit(MAX_CHANGED)).cast("int"))
+
+
+def segment_keys(line: Column, max_edits: int, words: bool = False) -> tuple[Column, Column]:
     """Hashes under which a line is indexed, and those it looks up besides.
 
     A key covers the length of the indexed line, the segment's number and its
     text. With m more segments to come, an edit script of ``max_edits`` that
     first spares segment i has shifted it by less than i places, and what
-    follows by at most the edits left; other shifts need no look-up.
+    follows by at most the edits left; other shifts need no look-up. With
+    ``words``, ``line`` is an array of words, each edit changes one, and keys
+    are null unless the indexed line may have ``max_edits`` changed words.
     """
+    whole, cut = (F.size(line), F.slice) if words else (F.length(line), F.substr)
     parts = max_edits + 1
     own, probes = [], []
     for shorter in range(parts):
-        length = F.length(line) - shorter
+        length = whole - shorter
         for i in range(parts):
             begin = F.floor(length * i / parts).cast("int")
             size = F.floor(length * (i + 1) / parts).cast("int") - begin
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                key = F.xxhash64(length, F.lit(i), F.substr(line, begin + shift + 1, size))
+                key = F.xxhash64(length, F.lit(i), cut(line, begin + shift + 1, size))
+                if words:
+                    key = F.when(changed_words(length) == max_edits, F.xxhash64(key, F.lit("words")))
                 (own if shorter == shift == 0 else probes).append(key)
     return F.array(*own), F.array(*probes)
 
 
+def few_words_differ(one: Column, two: Column) -> Column:
+    """Whether two lines differ in no more words than the shorter one may."""
+    one, two = F.split(one, " "), F.split(two, " ")
+    known = F.array_distinct(F.concat(one, two))
+
+    def coded(words: Column) -> Column:
+        """Each word as one character, so that an edit changes a word."""
+        codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+    return F.levenshtein(coded(one), coded(two), MAX_CHANGED).between(0, changed_words(F.least(F.size(one), F.size(two))))
+
+
 def edited_lines(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """First places of lines within ``max_edits`` edits of a line that appears earlier."""
-    own, probes = segment_keys(F.col("line"), max_edits)
+    """First places of lines within ``max_edits`` edits, or a few changed words, of a line that appears earlier."""
+    long = F.length("line") >= MIN_CHARS_EDITED
+    found = [tuple(F.when(long, keys).otherwise(F.array().cast("array<bigint>")) for keys in segment_keys(F.col("line"), max_edits))]
+    found += [segment_keys(F.col("words"), k, words=True) for k in range(1, MAX_CHANGED + 1)]
+    own, probes = (F.array_compact(F.concat(*keys)) for keys in zip(*found, strict=True))
+    lines = lines.withColumn("words", F.split("line", " "))
     both = F.array(F.struct(F.lit(True).alias("own"), own.alias("keys")), F.struct(F.lit(False).alias("own"), probes.alias("keys")))
     keys = lines.select("hash", "place", F.inline(both)).select("hash", "place", "own", F.explode("keys").alias("key"))
     keys = keys.groupBy("key", "own", "hash").agg(F.min("place").alias("place"))
@@ -68,14 +101,16 @@ def edited_lines(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFram
     found = stored(found.dropDuplicates(["place"]), "met_lines")
     pairs = met.join(found.select(F.col("place").alias("later"), F.col("line").alias("one")), "later")
     pairs = pairs.join(found.select(F.col("place").alias("earlier"), F.col("line").alias("two")), "earlier")
-    return pairs.where(F.levenshtein("one", "two", max_edits) >= 0).select("later.*")
+    edited = (F.least(F.length("one"), F.length("two")) >= MIN_CHARS_EDITED) & (F.levenshtein("one", "two", max_edits) >= 0)
+    return pairs.where(edited | few_words_differ(F.col("one"), F.col("two"))).select("later.*")
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without lines that already appeared, and how many each lost.
 
     The first place of a line, by document id and position, stays; it goes,
-    too, if an earlier line differs by at most ``max_edits`` edits. Only lines
+    too, if an earlier line differs by at most ``max_edits`` edits or the number
+    of words that ``changed_words`` allows. Only lines
     of ``MIN_CHARS`` characters or more (``MIN_CHARS_EDITED`` for edited ones)
     are removed. All columns are kept; ``removed_lines`` is added or replaced.
     Null texts stay null. Rows that share an id are one document; rows without
@@ -87,7 +122,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, id_column: str =
     lines = lines.where(F.length("line") >= MIN_CHARS).select(F.struct("id", "at").alias("place"), "line", F.xxhash64("line", F.length("line"), F.hash("line")).alias("hash"))
     first = lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("places")).where("places > 1")
     again = lines.select("hash", "place").join(first, "hash").where("place <> first").select("place.*")
-    edited = edited_lines(lines.where(F.length("line") >= MIN_CHARS_EDITED), texts, max_edits)
+    edited = edited_lines(lines, texts, max_edits)
     removed = again.union(edited).groupBy("id").agg(F.collect_set("at").alias("_removed"))
     removed = broadcast_if_small(stored(removed.withColumnRenamed("id", id_column), "removed_lines"), SMALL_ROWS)
 

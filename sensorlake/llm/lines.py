@@ -68,14 +68,19 @@ def segment_keys(line: Column, max_edits: int, words: bool = False) -> tuple[Col
 def few_words_differ(one: Column, two: Column) -> Column:
     """Whether two lines differ in no more words than the shorter one may."""
     one, two = F.split(one, " "), F.split(two, " ")
-    known = F.array_distinct(F.concat(one, two))
+    sides = F.struct(one.alias("one"), two.alias("two"), F.array_distinct(F.concat(one, two)).alias("known"))
 
-    def coded(words: Column) -> Column:
+    def coded(words: Column, known: Column) -> Column:
         """Each word as one character, so that an edit changes a word."""
         codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
         return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
-    return F.levenshtein(coded(one), coded(two), MAX_CHANGED).between(0, changed_words(F.least(F.size(one), F.size(two))))
+    def differ(pair: Column) -> Column:
+        distance = F.levenshtein(coded(pair["one"], pair["known"]), coded(pair["two"], pair["known"]), MAX_CHANGED)
+        return distance.between(0, changed_words(F.least(F.size(pair["one"]), F.size(pair["two"]))))
+
+    # As the item of an array, the list of known words is made once for a pair, not for each word.
+    return F.exists(F.array(sides), differ)
 
 
 def edited_lines(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontamination, html_text, language, lines, near_duplicates, packing, passages, quality, suffixes, url_filter
+from sensorlake.llm import alignment, decontamination, html_text, language, lines, near_duplicates, packing, passages, quality, suffixes, url_filter
+from sensorlake.llm.tables import stored
 from sensorlake.sources.tables import read_table, spread_for_cpu
 
 #: Sites with a standing verdict.
@@ -92,3 +93,13 @@ def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses without strings of 50 bytes that an earlier one has, and a digest of the rest."""
     left = suffixes.remove_repeated_strings(_documents(spark, data_dir, "doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, with a digest of the groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align_tokens(_documents(spark, data_dir, "doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rated = alignment.rate_links(stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned_tokens"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

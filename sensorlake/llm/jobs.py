@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import alignment, decontamination, html_text, language, lines, near_duplicates, packing, passages, quality, suffixes, url_filter
+from sensorlake.llm import alignment, decontamination, html_text, language, lines, near_duplicates, overlap_join, packing, passages, quality, suffixes, url_filter
 from sensorlake.llm.tables import stored
 from sensorlake.sources.tables import read_table, spread_for_cpu
 
@@ -103,3 +103,8 @@ def token_alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     rated = alignment.rate_links(stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned_tokens"))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def shared_ngrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine in ten of their three-word shingles."""
+    return overlap_join.join_by_overlap(_documents(spark, data_dir, "doc_id", "text"))

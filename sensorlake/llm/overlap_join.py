@@ -14,7 +14,8 @@ bucket, and each bucket has its own trees.
 
 Copies with equal sets are folded first. Then each document meets the smallest
 id of all its buckets, which joins most groups of near copies into one component.
-What is left in buckets of several components meets block by block.
+What is left in buckets of several components meets block by block: first as
+points only, then with the full sets of those that the bound leaves.
 """
 
 from __future__ import annotations
@@ -204,23 +205,51 @@ def _partners(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]
             yield row, found[(component[found] != component[row]) & (~meets[found] | (ids[found] > ids[row]))]
 
 
+def _by_share(blocks: DataFrame, size: int, function, schema: str) -> DataFrame:
+    """``function`` over groups of whole blocks, which have ``size`` bytes in all."""
+    names = blocks.columns
+    share = F.pmod(F.xxhash64("block"), F.lit(size // SHARE_BYTES + 1))
+    return blocks.groupBy(share).applyInArrow(lambda table: function(table.select(names)), schema)
+
+
+def find_families(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``id`` of documents that may be similar to one of another component, judged by their points.
+
+    Documents that the bound connects share a key, so each is compared by its full
+    set in one place, however many buckets it has. ``blocks`` is as for ``find_links``.
+    """
+    kind = blocks.schema["id"].dataType.simpleString()
+
+    def connected(table: pa.Table) -> pa.Table:
+        root = list(range(table.num_rows))
+
+        def find(row: int) -> int:
+            while root[row] != row:
+                root[row] = row = root[root[row]]
+            return row
+
+        for row, found in _partners(table, percent):
+            for other in found.tolist():
+                root[find(other)] = find(row)
+        ends = [find(row) for row in range(table.num_rows)]
+        linked = pa.table({"id": table.column("id"), "other": table.column("id").take(pa.array(ends, pa.int64()))})
+        return linked.filter(pa.array([end != row for row, end in enumerate(ends)], pa.bool_()))
+
+    blocks = stored(blocks, "blocks")
+    placed = blocks.join(sets.select("id", "point"), "id").select(*blocks.columns, "point")
+    links = stored(_by_share(placed, blocks.count() * 4 * GROUPS, connected, f"id {kind}, other {kind}").distinct(), "allowed")
+    return connected_components(links).select(F.col("component").alias("key"), "id")
+
+
 def find_links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``component``, ``other``) between components with similar members in a block.
 
     ``blocks`` has ``block``, ``id``, ``component``, ``seeks`` (each seeker
     meets all hosts, which have false there) and ``meets`` (the document of a
-    host also seeks in the bucket). The points alone decide first who takes part; only
-    those documents' shingles are fetched.
+    host also seeks in the bucket).
     """
     kind = blocks.schema["id"].dataType.simpleString()
 
-    def allowed(table: pa.Table) -> pa.Table:
-        keep = np.zeros(table.num_rows, bool)
-        for row, found in _partners(table, percent):
-            keep[found] = True
-            keep[row] |= len(found) > 0
-        return table.drop_columns(["point"]).filter(pa.array(keep))
-
     def linked(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         name = table.column("component")
@@ -236,20 +265,10 @@ def find_links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     two.append(other)
         return pa.table({"component": name.take(pa.array(one, pa.int64())), "other": name.take(pa.array(two, pa.int64()))})
 
-    def share(size: int) -> Column:
-        return F.pmod(F.xxhash64("block"), F.lit(size // SHARE_BYTES + 1))
-
-    def run(table: DataFrame, size: int, function, schema: str) -> DataFrame:
-        names = table.columns
-        return table.groupBy(share(size)).applyInArrow(lambda group: function(group.select(names)), schema)
-
-    columns = f"block long, id {kind}, component {kind}, seeks boolean, meets boolean"
     blocks = stored(blocks, "blocks")
-    near = blocks.join(sets.select("id", "point"), "id").select(*blocks.columns, "point")
-    near = stored(run(near, blocks.count() * 4 * GROUPS, allowed, columns), "allowed")
-    full = near.join(sets, "id").select(*near.columns, "point", "shingles")
-    size = near.join(sets.select("id", F.length("shingles").alias("bytes")), "id").agg(F.sum("bytes")).first()[0] or 0
-    return stored(run(full, size, linked, f"component {kind}, other {kind}").distinct(), "links")
+    size = blocks.join(sets.select("id", F.length("shingles").alias("bytes")), "id").agg(F.sum("bytes")).first()[0] or 0
+    placed = blocks.join(sets, "id").select(*blocks.columns, "point", "shingles")
+    return stored(_by_share(placed, size, linked, f"component {kind}, other {kind}").distinct(), "links")
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -332,7 +351,8 @@ def join_by_overlap(docs: DataFrame, percent: int = 90, id_column: str = "doc_id
     sets = stored(place_sets(texts.join(candidates, "id", "left_semi").distinct()), "points")
     nodes = candidates.union(same.select(F.explode(F.array("component", "other")))).distinct()
     found = _merge(nodes.withColumn("component", F.col("id")), find_links(_hubs(members), sets, percent).union(same))
-    found = _merge(found, find_links(_mixed(members, found), sets, percent))
+    families = find_families(_mixed(members, found), sets, percent)
+    found = _merge(found, find_links(_mixed(families, found), sets, percent))
 
     placed = copies.join(found.select(F.col("id").alias("copy_of"), "component"), "copy_of", "left")
     placed = placed.groupBy("id").agg(F.min(F.coalesce("component", "copy_of")).alias("component_id"))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
-from sensorlake.llm.tables import sized, stored
+from sensorlake.llm.tables import broadcast_if_small, sized, stored
 from sensorlake.llm.texts import TextBatch, mix, shingle_sets, slices
 
 SHINGLE_WORDS = 3
@@ -40,6 +40,8 @@ NODE_SIZE = 32
 COPY_TASKS = 16
 #: Documents of a bucket on either side of a block.
 BLOCK_DOCS = 2_000
+#: Ids that are sent to every task; more are joined by a shuffle of the texts.
+SMALL_ROWS = 4_000_000
 #: Bytes of points or shingles in one task's share of the blocks, about.
 SHARE_BYTES = 64_000_000
 
@@ -347,8 +349,8 @@ def join_by_overlap(docs: DataFrame, percent: int = 90, id_column: str = "doc_id
     several = copies.groupBy("id").agg(F.min("copy_of").alias("other"), F.max("copy_of").alias("last")).where("other < last")
     same = stored(copies.join(several, "id").select(F.col("copy_of").alias("component"), "other"), "same_ids")
 
-    candidates = members.select("id").distinct()
-    sets = stored(place_sets(texts.join(candidates, "id", "left_semi").distinct()), "points")
+    candidates = stored(members.select("id").distinct(), "candidates")
+    sets = stored(place_sets(texts.join(broadcast_if_small(candidates, SMALL_ROWS), "id", "left_semi").distinct()), "points")
     nodes = candidates.union(same.select(F.explode(F.array("component", "other")))).distinct()
     found = _merge(nodes.withColumn("component", F.col("id")), find_links(_hubs(members), sets, percent).union(same))
     families = find_families(_mixed(members, found), sets, percent)

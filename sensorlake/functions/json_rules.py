@@ -129,16 +129,15 @@ def variant_is_falsy(v: Column, v_json: Column) -> Column:
 def variant_as_text(v: Column, v_json: Column, raw_json: Column | None = None) -> Column:
     """A JSON field as text: strings as written, any other value as its JSON text.
 
-    Scalars use the variant's JSON text (decimals as written, without
-    trailing zeros). Lists and objects use ``raw_json`` when given: the
-    field's compact text as parsed, which keeps object keys in their written
-    order. A NaN or infinity nested in a list or object is written as a
-    quoted string by both.
+    Numbers, lists and objects use ``raw_json`` when given: the field's compact
+    text as parsed, which keeps all digits of an integer, tells ``12.0`` from
+    ``12`` and keeps the order of object keys. The variant's own JSON text,
+    used without it, does none of these.
     """
     kind = _kind(v_json)
     text = F.when(kind == '"', F.variant_get(v, "$", "string"))
     if raw_json is not None:
-        text = text.when(kind.isin("[", "{"), raw_json)
+        text = text.when(kind.isin("[", "{") | _is_number(v_json), raw_json)
     return text.otherwise(v_json)
 
 

@@ -20,6 +20,7 @@ from sensorlake.operators import metrics as M
 from sensorlake.operators import upsert as U
 from sensorlake.plans import dashboards as D
 from sensorlake.plans import models as MD
+from sensorlake.plans import monitoring as W
 from sensorlake.plans import training as T
 from sensorlake.sources.tables import new_workspace, read_table, spread_for_cpu
 
@@ -163,6 +164,28 @@ def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.publish_views(spark, f"{data_dir.rstrip('/')}/device_anomalies.parquet", warehouse)
 
 
+# ---------------------------------------------------------------- monitoring
+
+
+def anomaly_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping and touching anomalous windows of each device as incidents."""
+    return W.anomaly_incidents(_predictions(spark, data_dir))
+
+
+def fleet_status_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each device's last valid reading and latest anomaly score at ``as_of``."""
+    return W.fleet_status(_silver(spark, data_dir), _predictions(spark, data_dir), as_of)
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The model's features in the latest day against the week before.
+
+    ``as_of`` defaults to the freshest window end that is not in the future.
+    """
+    gold = _gold(spark, data_dir)
+    return W.feature_drift(gold, as_of if as_of is not None else MD.anchor_time(gold))
+
+
 # ---------------------------------------------------------------- metrics
 
 

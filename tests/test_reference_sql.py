@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from sensorlake.operators import enrich, metrics
-from sensorlake.plans import dashboards, jobs, models, training
+from sensorlake.plans import dashboards, jobs, models, monitoring, training
 
 TABLES = ("sensor_messages", "window_features", "device_anomalies", "model_runs")
 
@@ -23,6 +23,8 @@ CASES = [
     ("roc_auc", jobs.roc_auc_job, metrics.ROC_AUC_SQL),
     ("training_set", jobs.training_set_job, training.TRAINING_SET_SQL),
     ("label_distribution", jobs.label_distribution_job, training.LABEL_DISTRIBUTION_SQL),
+    ("anomaly_incidents", jobs.anomaly_incidents_job, monitoring.ANOMALY_INCIDENTS_SQL),
+    ("feature_drift", jobs.feature_drift_job, monitoring.FEATURE_DRIFT_SQL),
     ("champion_model", jobs.champion_model_job, models.CHAMPION_MODEL_SQL),
 ]
 

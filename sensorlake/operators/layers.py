@@ -174,6 +174,17 @@ def silver_clean(bronze: DataFrame) -> DataFrame:
     return bronze.filter(silver_condition())
 
 
+def window_measures() -> list[Column]:
+    """The aggregates of one device and window."""
+    return [
+        F.avg("temperature").alias("temp_avg_5m"),
+        F.stddev_samp("temperature").alias("temp_std_5m"),
+        F.avg("vibration").alias("vib_avg_5m"),
+        F.avg("pressure").alias("pressure_avg_5m"),
+        F.max("risk_score").alias("risk_max_5m"),
+    ]
+
+
 def device_window_features(
     silver: DataFrame,
     window_duration: str = DEFAULTS.window_duration,
@@ -194,13 +205,7 @@ def device_window_features(
         w = F.window("event_time_ts", window_duration, slide)
     return (
         silver.groupBy("device_id", w.alias("w"))
-        .agg(
-            F.avg("temperature").alias("temp_avg_5m"),
-            F.stddev_samp("temperature").alias("temp_std_5m"),
-            F.avg("vibration").alias("vib_avg_5m"),
-            F.avg("pressure").alias("pressure_avg_5m"),
-            F.max("risk_score").alias("risk_max_5m"),
-        )
+        .agg(*window_measures())
         .select(
             "device_id",
             "temp_avg_5m",

@@ -121,6 +121,24 @@ def _affected_partitions(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.join(touched, PARTITION_COLUMN, "left_semi")
 
 
+def merge_rows(spark: SparkSession, table_path: str, batch: DataFrame, key: tuple, staging: str) -> None:
+    """Put the rows of a stored ``batch`` into a table partitioned by date, in place of those with the same ``key``.
+
+    Only the dates of the batch are read and rewritten; the merged rows are
+    written under ``staging`` first.
+    """
+    affected = _affected_partitions(spark.read.parquet(table_path), batch)
+    merged = affected.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
+    clustered(merged).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
+    (
+        spark.read.schema(merged.schema).parquet(f"{staging}/merged")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(table_path)
+    )
+
+
 def upsert_predictions(spark: SparkSession, table_path: str, scored: DataFrame, run_at=None) -> DataFrame:
     """Merge a scored batch into the predictions table by (device, window).
 
@@ -134,17 +152,5 @@ def upsert_predictions(spark: SparkSession, table_path: str, scored: DataFrame,
     stamp = run_at if run_at is not None else run_time(spark)
     staging = new_workspace(spark, "predictions-merge")
     batch = _stage_batch(spark, scored, stamp, staging)
-
-    affected = _affected_partitions(spark.read.parquet(table_path), batch)
-    kept = affected.join(batch.select(*PREDICTION_KEY), list(PREDICTION_KEY), "left_anti")
-    merged = kept.unionByName(batch)
-    clustered(merged).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
-
-    (
-        spark.read.parquet(f"{staging}/merged")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(table_path)
-    )
+    merge_rows(spark, table_path, batch, PREDICTION_KEY, staging)
     return read_predictions(spark, table_path)

@@ -16,7 +16,8 @@ from sensorlake.config import DEFAULTS
 from sensorlake.operators import layers as L
 from sensorlake.operators import upsert as U
 from sensorlake.plans import models as MD
-from sensorlake.sources.tables import new_workspace, read_table, stream_path
+from sensorlake.sources.tables import new_workspace, path_exists, read_table, spread_for_cpu, stream_path
+from sensorlake.streaming import late_data as LD
 from sensorlake.streaming import pipeline as P
 
 
@@ -79,12 +80,32 @@ def refresh_layers_job(spark: SparkSession, data_dir: str, root: str | None = No
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
 
 
+def _arrived_readings(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Silver readings with their arrival at the broker, parsed once and stored in ``folder``."""
+    records = spread_for_cpu(read_table(spark, data_dir, "enriched_events"))
+    silver = L.silver_clean(L.bronze_events(records, keep=("record_id", "broker_ts")))
+    P.write_once(silver.select("device_id", "event_time_ts", "temperature", "vibration", "pressure", "risk_score", "broker_ts"), f"{folder}/readings")
+    return spark.read.parquet(f"{folder}/readings")
+
+
 def stream_late_data_job(spark: SparkSession, data_dir: str, trigger_interval: str = "10 minutes") -> DataFrame:
     """Per window, silver readings the gold stream drops as late when records
-    arrive in broker-time micro-batches of ``trigger_interval``."""
-    records = read_table(spark, data_dir, "enriched_events")
-    silver = L.silver_clean(L.bronze_events(records, keep=("record_id", "broker_ts")))
-    return P.late_readings(silver, "broker_ts", trigger_interval)
+    arrive in broker-time refreshes of ``trigger_interval``."""
+    readings = _arrived_readings(spark, data_dir, new_workspace(spark, "late-data"))
+    return LD.late_readings(readings, "broker_ts", trigger_interval)
+
+
+def repair_late_windows_job(spark: SparkSession, data_dir: str, trigger_interval: str = "10 minutes", root: str | None = None) -> DataFrame:
+    """Repair the gold table that refreshes every ``trigger_interval`` left without late readings.
+
+    The table is ``gold`` under ``root``, where a later call finds it; it is
+    first written as those refreshes leave it.
+    """
+    folder = root or new_workspace(spark, "late-windows")
+    readings = _arrived_readings(spark, data_dir, folder)
+    if not path_exists(spark, f"{folder}/gold"):
+        LD.write_gold(LD.refreshed_gold(readings, "broker_ts", trigger_interval), f"{folder}/gold")
+    return LD.repair_late_windows(spark, f"{folder}/gold", readings, "broker_ts", trigger_interval)
 
 
 def stream_raw_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

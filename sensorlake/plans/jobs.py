@@ -22,7 +22,7 @@ from sensorlake.plans import dashboards as D
 from sensorlake.plans import models as MD
 from sensorlake.plans import monitoring as W
 from sensorlake.plans import training as T
-from sensorlake.sources.tables import new_workspace, read_table, spread_for_cpu
+from sensorlake.sources.tables import new_workspace, path_exists, read_table, spread_for_cpu, write_once
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,26 +111,49 @@ def device_metrics_tumbling_job(spark: SparkSession, data_dir: str) -> DataFrame
     return L.device_window_features(_silver(spark, data_dir), slide=None)
 
 
-def raw_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages to gold in one batch run, writing every layer.
+def raw_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Raw messages to gold in one batch run, writing every layer under ``root``.
 
     Messages are classified once and written as one table partitioned by
     outcome: the quarantine (refused messages with their reason) and the
     enriched records (JSON values) are its two partitions, read back with
     ``quarantine_from_outcomes`` and ``enriched_from_outcomes``. Bronze,
     silver and gold are then derived from the enriched partition and
-    written in turn.
+    written in turn. A run with the ``root`` of one that failed goes on after
+    the last layer that was finished.
     """
-    root = new_workspace(spark, "raw-to-gold")
+    root = root or new_workspace(spark, "raw-to-gold")
     classified = E.classify_messages(E.routed_messages(_messages(spark, data_dir)))
-    E.split_outcomes(classified).write.partitionBy("outcome").parquet(f"{root}/outcomes")
+    write_once(E.split_outcomes(classified), f"{root}/outcomes", "outcome")
     records = E.enriched_from_outcomes(spark.read.parquet(f"{root}/outcomes"))
-    L.bronze_events(records, value="value").write.parquet(f"{root}/bronze")
-    L.silver_clean(spark.read.parquet(f"{root}/bronze")).write.parquet(f"{root}/silver")
-    L.device_window_features(spark.read.parquet(f"{root}/silver")).write.parquet(f"{root}/gold")
+    write_once(L.bronze_events(records, value="value"), f"{root}/bronze")
+    write_once(L.silver_clean(spark.read.parquet(f"{root}/bronze")), f"{root}/silver")
+    write_once(L.device_window_features(spark.read.parquet(f"{root}/silver")), f"{root}/gold")
     return spark.read.parquet(f"{root}/gold")
 
 
+def rebuild_from_raw_job(spark: SparkSession, data_dir: str, root: str | None = None, env: str = DEFAULTS.env) -> DataFrame:
+    """All layers, the anomaly model and the predictions table, built anew from the raw message history.
+
+    Everything is written under ``root``: the layers of ``raw_to_gold_job``, the
+    model as version 1 and champion of a new registry with its run report, and
+    the predictions table with the scores of all complete windows. A run with the
+    ``root`` of one that failed repeats only what was not finished.
+    """
+    root = root or new_workspace(spark, "rebuild")
+    gold = raw_to_gold_job(spark, data_dir, root)
+    registry = MD.ModelRegistry(spark, f"{root}/registry")
+    if not registry.has_model(DEFAULTS.model_name):
+        MD.train_anomaly_model(spark, gold, registry, env=env)
+    model, _ = registry.load_champion(DEFAULTS.model_name)
+    table = f"{root}/device_anomalies"
+    if not path_exists(spark, table):
+        stamp = U.run_time(spark)
+        scored = U.prepare_batch(MD.score_windows(model, gold, stamp), stamp).withColumn(U.PARTITION_COLUMN, U.window_date())
+        write_once(U.clustered(scored), table, U.PARTITION_COLUMN)
+    return U.read_predictions(spark, table)
+
+
 # ---------------------------------------------------------------- dashboards
 
 
@@ -234,11 +257,17 @@ def evaluation_report_job(
 # ---------------------------------------------------------------- predictions table
 
 
+def _predictions_copy(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Path of a predictions table under ``root`` that starts as ``device_anomalies``."""
+    table = f"{root}/device_anomalies"
+    rows = _predictions(spark, data_dir).withColumn(U.PARTITION_COLUMN, U.window_date())
+    U.clustered(rows).write.partitionBy(U.PARTITION_COLUMN).parquet(table)
+    return table
+
+
 def upsert_predictions_job(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
     """Merge ``score_updates`` into a copy of ``device_anomalies``."""
-    table = f"{new_workspace(spark, 'predictions')}/device_anomalies"
-    target = _predictions(spark, data_dir).withColumn(U.PARTITION_COLUMN, U.window_date())
-    U.clustered(target).write.partitionBy(U.PARTITION_COLUMN).parquet(table)
+    table = _predictions_copy(spark, data_dir, new_workspace(spark, "predictions"))
     return U.upsert_predictions(spark, table, read_table(spark, data_dir, "score_updates"), run_at)
 
 
@@ -317,10 +346,15 @@ def train_anomaly_model_job(
     return spark.createDataFrame([run["report"]], MD.TRAINING_REPORT_SCHEMA)
 
 
-def model_signature_sample_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Up to 500 training inputs with the trained model's predictions."""
-    run = MD.train_anomaly_model(spark, _gold(spark, data_dir), _registry(spark, data_dir), as_of=as_of)
-    return spark.read.parquet(run["signature_path"])
+def model_signature_sample_job(spark: SparkSession, data_dir: str, as_of=None, registry_root: str | None = None) -> DataFrame:
+    """Up to 500 training inputs with the champion's predictions, as stored with the model.
+
+    The champion is the one under ``registry_root``; without one, a model is trained on gold first.
+    """
+    registry = _registry(spark, data_dir, registry_root)
+    if not registry.has_model(DEFAULTS.model_name):
+        MD.train_anomaly_model(spark, _gold(spark, data_dir), registry, as_of=as_of)
+    return spark.read.parquet(MD.signature_path(registry.champion(DEFAULTS.model_name).first()["model_path"]))
 
 
 def champion_model_job(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
@@ -329,15 +363,16 @@ def champion_model_job(spark: SparkSession, data_dir: str, model_name: str | Non
 
 
 def score_anomalies_job(
-    spark: SparkSession, data_dir: str, as_of=None, since=None, registry_root: str | None = None
+    spark: SparkSession, data_dir: str, as_of=None, since=None, registry_root: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Score gold with the champion and upsert the scores.
 
     The champion is the one stored under ``registry_root``; without one, a
-    model is trained on gold first.
+    model is trained on gold first. The scores are merged into the predictions
+    table ``table``, of which only the dates scored are read and rewritten.
+    Without ``table``, a copy of ``device_anomalies`` in the workspace takes them.
 
-    Returns the scored rows; the merged predictions table is written under
-    the workspace, starting from ``device_anomalies``.
+    Returns the scored rows.
     """
     gold = _gold(spark, data_dir)
     registry = _registry(spark, data_dir, registry_root)
@@ -346,25 +381,20 @@ def score_anomalies_job(
     model, _ = registry.load_champion(DEFAULTS.model_name)
     stamp = U.run_time(spark)
     to_score = gold if since is None else gold.filter(F.col("window_end") >= D.as_of_column(since))
-    scored = MD.score_windows(model, to_score, stamp)
     root = new_workspace(spark, "scoring")
-    scored.write.parquet(f"{root}/scored")
+    write_once(MD.score_windows(model, to_score, stamp), f"{root}/scored")
     scored = spark.read.parquet(f"{root}/scored")
-    table = f"{root}/device_anomalies"
-    U.clustered(_predictions(spark, data_dir).withColumn(U.PARTITION_COLUMN, U.window_date())).write.partitionBy(
-        U.PARTITION_COLUMN
-    ).parquet(table)
+    if table is None:
+        table = _predictions_copy(spark, data_dir, root)
     U.upsert_predictions(spark, table, scored, stamp)
     return scored
 
 
-def score_since_job(spark: SparkSession, data_dir: str, since=None, registry_root: str | None = None) -> DataFrame:
-    """Incremental scoring of gold windows ending at or after ``since``.
+def score_since_job(spark: SparkSession, data_dir: str, since=None, registry_root: str | None = None, table: str | None = None) -> DataFrame:
+    """Incremental scoring of gold windows ending at or after ``since``, merged as in ``score_anomalies_job``.
 
     Without ``since`` the bound is the start of the freshest day of gold data.
     """
     if since is None:
-        gold = _gold(spark, data_dir)
-        anchor = MD.anchor_time(gold)
-        since = anchor.replace(hour=0, minute=0, second=0, microsecond=0)
-    return score_anomalies_job(spark, data_dir, since=since, registry_root=registry_root)
+        since = MD.anchor_time(_gold(spark, data_dir)).replace(hour=0, minute=0, second=0, microsecond=0)
+    return score_anomalies_job(spark, data_dir, since=since, registry_root=registry_root, table=table)

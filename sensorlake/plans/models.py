@@ -150,6 +150,11 @@ def _complete_inputs():
     return cond
 
 
+def signature_path(model_path: str) -> str:
+    """Where a saved model's example inputs and predictions are."""
+    return f"{model_path}_signature"
+
+
 class ModelRegistry:
     """Saved model versions and the run history, under one folder.
 
@@ -274,9 +279,8 @@ def train_anomaly_model(
     version = registry.next_version(model_name)
     path = registry.model_path(model_name, version)
     model.write().save(path)
-    signature_path = f"{path}_signature"
     sample = signature_sample(model, rows)
-    sample.write.mode("errorifexists").parquet(signature_path)
+    sample.write.mode("errorifexists").parquet(signature_path(path))
     save_signature_schema(model, rows, f"{path}_schema")
     report = {
         "model_version": version,
@@ -314,7 +318,7 @@ def train_anomaly_model(
         }
     )
     return {"report": report, "selection": selection, "model_path": path, "model": model,
-            "signature_path": signature_path, "as_of": as_of}
+            "signature_path": signature_path(path), "as_of": as_of}
 
 
 TRAINING_REPORT_SCHEMA = (

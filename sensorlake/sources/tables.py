@@ -111,6 +111,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there, so that a stream can wait for files in it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move a folder within its file system."""
     jvm = spark.sparkContext._jvm
@@ -118,6 +124,23 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(source_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source_path, target_path))
 
 
+def write_once(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
+
+    The rows are written to a folder beside ``path``, hidden from readers, and
+    renamed into place as a whole. ``path`` thus exists only when complete; a
+    replayed micro-batch or a repeated job skips it, and nothing is ever deleted.
+    """
+    if path_exists(df.sparkSession, path):
+        return
+    parent, _, name = path.rpartition("/")
+    staged = f"{parent}/_staged-{uuid.uuid4().hex}/{name}"
+    df.write.partitionBy(*partition_by).parquet(staged)
+    make_folder(df.sparkSession, parent)
+    if not rename(df.sparkSession, staged, path):
+        raise OSError(f"could not move {staged} to {path}")
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
 

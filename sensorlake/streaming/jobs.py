@@ -9,6 +9,8 @@ starts from empty tables in a fresh folder of the shared workspace.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from sensorlake.config import DEFAULTS
 from sensorlake.operators import layers as L
 from sensorlake.operators import upsert as U
 from sensorlake.plans import models as MD
-from sensorlake.sources.tables import new_workspace, path_exists, read_table, spread_for_cpu, stream_path
+from sensorlake.sources.tables import make_folder, new_workspace, path_exists, read_table, spread_for_cpu, stream_path, write_once
 from sensorlake.streaming import late_data as LD
+from sensorlake.streaming import live
+from sensorlake.streaming import named_tables as N
 from sensorlake.streaming import pipeline as P
 
 
@@ -80,11 +84,109 @@ def refresh_layers_job(spark: SparkSession, data_dir: str, root: str | None = No
     return P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
 
 
+def _arrivals(spark: SparkSession, data_dir: str, landing: str, split: int | None = None) -> Iterator[None]:
+    """Let the enriched records arrive in ``landing`` in two parts by ``record_id``: one at each step.
+
+    The first part has the records below ``split``, by default the lower half.
+    """
+    records = read_table(spark, data_dir, "enriched_events")
+    if split is None:
+        split = _id_above(records, records.count() // 2)
+    records.filter(F.col("record_id") < split).write.parquet(f"{landing}/part-1")
+    yield
+    records.filter(F.col("record_id") >= split).write.parquet(f"{landing}/part-2")
+    yield
+
+
+def _id_above(records: DataFrame, count: int, column: str = "record_id") -> int:
+    """The bound that has ``count`` records below it, for unique ids.
+
+    Each pass counts the records of a thousand equal ranges and goes on in the one that holds the bound.
+    """
+    low, high = records.agg(F.min(column), F.max(column) + 1).first()
+    while low is not None and high - low > 1:
+        width = (high - low + 999) // 1000
+        inside = records.filter((F.col(column) >= low) & (F.col(column) < high))
+        ranges = inside.groupBy(F.floor((F.col(column) - low) / width).alias("range")).count()
+        for number, held in sorted(map(tuple, ranges.collect())):
+            if held > count:
+                low, high = low + number * width, min(high, low + (number + 1) * width)
+                break
+            count -= held
+        else:
+            return high
+    return low or 0
+
+
+def continued_refresh_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Three refreshes of the named layer tables, and the rows that each one added.
+
+    Half of the records are there at the first refresh, the rest at the second;
+    the third finds nothing new. Tables and checkpoints go to ``root``.
+    """
+    root = root or new_workspace(spark, "continued-refresh")
+    arrivals = _arrivals(spark, data_dir, f"{root}/landing")
+    N.name_layer_tables(spark, root)
+    before, rows = N.table_sizes(spark), []
+    for refresh in (1, 2, 3):
+        next(arrivals, None)
+        N.refresh_named_tables(spark, f"{root}/landing/*/*.parquet", root)
+        after = N.table_sizes(spark)
+        rows += [(refresh, name, after[name] - before[name], after[name]) for name in after]
+        before = after
+    return spark.createDataFrame(rows, "refresh int, table_name string, rows_added bigint, total_rows bigint")
+
+
+def stream_resume_job(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """Bronze, silver and gold streams stopped after the first part of the records and resumed for the rest.
+
+    Returns the silver table. A further run without new input must append
+    nothing, and no gold window may appear twice; either failure raises.
+    """
+    paths = _paths(spark, "stream-resume")
+    landing = f"{paths.root}/landing"
+    for _ in _arrivals(spark, data_dir, landing, split):
+        P.refresh_layers(spark, f"{landing}/*/*.parquet", paths)
+    layers = ((paths.bronze, P.BRONZE_SCHEMA), (paths.silver, P.BRONZE_SCHEMA), (paths.gold, P.GOLD_SCHEMA))
+    before = [P.read_layer(spark, path, schema).count() for path, schema in layers]
+    P.refresh_layers(spark, f"{landing}/*/*.parquet", paths)
+    after = [P.read_layer(spark, path, schema).count() for path, schema in layers]
+    if after != before:
+        raise RuntimeError(f"a run without new input appended rows: {before} -> {after}")
+    gold = P.read_layer(spark, paths.gold, P.GOLD_SCHEMA)
+    if not gold.groupBy("device_id", "window_start").count().filter("count > 1").isEmpty():
+        raise RuntimeError("a gold window was emitted twice")
+    return P.read_layer(spark, paths.silver, P.BRONZE_SCHEMA)
+
+
+def live_ingest_job(spark: SparkSession, data_dir: str, interval: str = "2 seconds", portions: int = 3, root: str | None = None) -> DataFrame:
+    """The silver table of a live service that raw messages reach while it runs.
+
+    The first half of the messages, by ``message_id``, arrives in ``portions``
+    during the first run; the rest before the second, which goes on from the
+    checkpoints under ``root``.
+    """
+    root = root or new_workspace(spark, "live-ingest")
+    messages = read_table(spark, data_dir, "sensor_messages")
+    landing, half = f"{root}/landing", messages.count() // 2
+    make_folder(spark, landing)
+    bounds = [_id_above(messages, half * k // portions, "message_id") for k in range(1, portions + 1)]
+    arrived = F.lit(False)
+    with live.LiveIngest(spark, f"{landing}/*/*.parquet", root, interval):
+        for k, bound in enumerate(bounds):
+            write_once(messages.filter((F.col("message_id") < bound) & ~arrived), f"{landing}/part-{k}")
+            arrived = F.col("message_id") < bound
+    write_once(messages.filter(~arrived), f"{landing}/part-{portions}")
+    with live.LiveIngest(spark, f"{landing}/*/*.parquet", root, interval) as service:
+        pass
+    return P.read_layer(spark, service.paths.silver, P.BRONZE_SCHEMA).withColumnRenamed("record_id", "message_id")
+
+
 def _arrived_readings(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Silver readings with their arrival at the broker, parsed once and stored in ``folder``."""
     records = spread_for_cpu(read_table(spark, data_dir, "enriched_events"))
     silver = L.silver_clean(L.bronze_events(records, keep=("record_id", "broker_ts")))
-    P.write_once(silver.select("device_id", "event_time_ts", "temperature", "vibration", "pressure", "risk_score", "broker_ts"), f"{folder}/readings")
+    write_once(silver.select("device_id", "event_time_ts", "temperature", "vibration", "pressure", "risk_score", "broker_ts"), f"{folder}/readings")
     return spark.read.parquet(f"{folder}/readings")
 
 

@@ -83,6 +83,85 @@ def test_scoring_since_a_bound_leaves_older_predictions(spark, trained, data_roo
     assert merged.filter(F.col("scored_at") == F.lit(run_at)).count() == scored.distinct().count()
 
 
+def test_scoring_merges_into_the_named_table(spark, trained, data_root, monkeypatch):
+    from sensorlake.operators import upsert as U
+    from sensorlake.plans import jobs
+
+    _, _, registry, _ = trained
+    data, folder = os.path.join(data_root, "sf0.01"), new_workspace(spark, "test-named-table")
+    table = jobs._predictions_copy(spark, data, folder)
+    before = {row.window_date: row.files for row in _files_by_date(spark, table)}
+    monkeypatch.setattr(jobs, "_predictions_copy", lambda *_: pytest.fail("a named table is not copied"))
+    scored = jobs.score_since_job(spark, data, "2026-02-20 00:00:00", registry.root, table)
+    after = {row.window_date: row.files for row in _files_by_date(spark, table)}
+    touched = {row[0] for row in scored.select(U.window_date()).distinct().collect()}
+    assert {date for date in after if after[date] != before.get(date)} == touched
+    keys = ["device_id", "window_start", "window_end", "anomaly_score"]
+    assert scored.select(keys).subtract(U.read_predictions(spark, table).select(keys)).isEmpty()
+
+
+def _files_by_date(spark, table):
+    files = spark.read.parquet(table).select("window_date", F.col("_metadata.file_name").alias("file"))
+    return files.groupBy("window_date").agg(F.sort_array(F.collect_set("file")).alias("files")).collect()
+
+
+def test_signature_sample_is_read_from_the_champion(spark, trained, data_root, monkeypatch):
+    from sensorlake.plans import jobs
+
+    _, _, registry, run = trained
+    monkeypatch.setattr(MD, "train_anomaly_model", lambda *args, **kwargs: pytest.fail("a stored champion needs no training"))
+    sample = jobs.model_signature_sample_job(spark, os.path.join(data_root, "sf0.01"), registry_root=registry.root)
+    assert sorted(sample.collect()) == sorted(spark.read.parquet(run["signature_path"]).collect())
+
+
+def test_grid_search_compares_four_settings(spark, data_root):
+    from sensorlake.plans import jobs
+
+    found = jobs.model_selection_job(spark, os.path.join(data_root, "sf0.001")).collect()
+    settings = [(50, 5), (50, 10), (100, 5), (100, 10)]
+    assert [(r.num_trees, r.max_depth) for r in found] == settings
+    best = max(r.mean_auc for r in found)
+    assert 0.9 <= best <= 1 and [r.chosen for r in found].index(True) == [r.mean_auc for r in found].index(best)
+    assert sum(r.chosen for r in found) == 1
+
+
+def test_grid_search_takes_the_first_of_equal_settings(spark):
+    """Made-up rows that any forest separates."""
+    rows = [(*[float(k % 2)] * 4, k % 2, 1.0) for k in range(80)]
+    train = spark.createDataFrame(rows, "temp_avg_5m double, temp_std_5m double, vib_avg_5m double, pressure_avg_5m double, label int, class_weight double")
+    _, found = MD.model_selection(train, num_trees_grid=(3, 5), max_depth_grid=(2, 3))
+    assert {r[2] for r in found} == {1.0} and [r[3] for r in found] == [True, False, False, False]
+
+
+def test_rebuild_goes_on_after_a_failed_stage(spark, data_root, monkeypatch):
+    from sensorlake.plans import jobs
+
+    data, root = os.path.join(data_root, "sf0.01"), new_workspace(spark, "test-rebuild")
+    train = MD.train_anomaly_model
+
+    def fail(*_, **__):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(MD, "train_anomaly_model", fail)
+    with pytest.raises(RuntimeError):
+        jobs.rebuild_from_raw_job(spark, data, root)
+    gold = spark.read.parquet(f"{root}/gold").inputFiles()
+    # One setting keeps the test quick.
+    monkeypatch.setattr(MD, "train_anomaly_model", lambda *args, **kwargs: train(*args, **kwargs, num_trees_grid=(20,), max_depth_grid=(5,)))
+    scored = jobs.rebuild_from_raw_job(spark, data, root).cache()
+    assert spark.read.parquet(f"{root}/gold").inputFiles() == gold
+    complete = jobs.raw_to_gold_job(spark, data, root).filter(MD._complete_inputs())
+    columns = complete.columns
+    assert scored.select(columns).exceptAll(complete).isEmpty() and complete.exceptAll(scored.select(columns)).isEmpty()
+    quality = exact_roc_auc(scored, risk_label(), F.col("anomaly_score"), F.col("is_anomaly")).first()
+    assert quality.auc >= 0.9 and (quality.tp + quality.tn) / scored.count() >= 0.85
+    runs = MD.ModelRegistry(spark, f"{root}/registry").runs().collect()
+    assert [(r.model_version, r.status) for r in runs] == [(1, "REGISTERED")]
+    assert scored.select("scored_at").distinct().count() == 1
+    monkeypatch.setattr(MD, "train_anomaly_model", fail)
+    assert jobs.rebuild_from_raw_job(spark, data, root).exceptAll(scored).isEmpty()
+
+
 def test_scoring_job_uses_the_stored_champion(spark, trained, data_root, monkeypatch):
     from sensorlake.plans import jobs
 

@@ -6,42 +6,24 @@ coordinate, gives the whole signature, so no further hash functions are
 needed. Documents that agree on a band of coordinates become candidates and
 are linked only if the exact Jaccard similarity of their full sets reaches
 the threshold.
-
-Copies with equal sets are folded into one representative first. Within a
-bucket each representative is compared with one partner, never with all.
-Documents outside the largest component of a bucket then meet members of
-larger ones, the likeliest copies first, until a round finds no link. Most
-components are whole by then. At last every document meets all members of its
-buckets that are still in other components, block by block, so that no link
-between components is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import connected_components
-from sensorlake.llm.tables import sized, stored
+from sensorlake.llm.similar_sets import Index, distinct_shingles, find_components
+from sensorlake.llm.tables import stored, unused_name
 from sensorlake.llm.texts import TextBatch, mix, shingle_sets, slices
 
 SHINGLE_WORDS = 5
 #: Bands and coordinates in each: a pair of similarity 0.75 shares no band once in four million.
 BANDS, ROWS = 40, 4
-#: Runs of coordinates that split a bucket which holds several components: length, and how far ahead of the band each starts.
-RUNS = ((ROWS, 0), (8, 0), (8, 2), (12, 0), (12, 1), (12, 2), (12, 3), (16, 0), (16, 2))
-#: Partners that a document is compared with in each round after the first.
-PARTNERS = 32
-#: Tasks over which a group of equal copies is spread.
-COPY_TASKS = 16
-#: Documents and shingles in one block of a bucket, about.
-BLOCK_DOCS, BLOCK_SHINGLES = 500, 500_000
-#: Bytes of signatures or shingles in one task's share of the blocks, about.
-SHARE_BYTES = 16_000_000
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -93,193 +75,29 @@ def describe_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         describe, f"id {kind}, n_shingles long, digest_1 long, digest_2 long, signature binary")
 
 
-def alike(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
-    """Pairs (id, partner) whose full shingle sets reach the threshold.
-
-    Sizes and signatures first discard pairs that are far from it: at the
-    threshold, agreement on less than two thirds of it is out by more than
-    seven standard deviations.
-    """
-    least = threshold_percent / 150
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, BANDS * ROWS) for c in ("s1", "s2"))
-            yield batch.select(["id", "partner"]).filter(pa.array((one == two).mean(axis=1) >= least))
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "t1"):
-            one, two = (shingle_sets(TextBatch(batch.column(c), lower=True), SHINGLE_WORDS) for c in ("t1", "t2"))
-            linked = np.zeros(batch.num_rows, bool)
-            for k in range(batch.num_rows):
-                a, b = (np.unique(s[o[k]: o[k + 1]]) for s, o in (one, two))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked[k] = 100 * both >= threshold_percent * (len(a) + len(b) - both)
-            yield batch.select(["id", "partner"]).filter(pa.array(linked))
-
-    kind = pairs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, partner {kind}"
-    own = sets.select("id", F.col("n_shingles").alias("n1"), F.col("signature").alias("s1"))
-    other = sets.select(F.col("id").alias("partner"), F.col("n_shingles").alias("n2"), F.col("signature").alias("s2"))
-    sized = pairs.join(own, "id").join(other, "partner").where(100 * F.least("n1", "n2") >= threshold_percent * F.greatest("n1", "n2"))
-    near = stored(sized.select("id", "partner", "s1", "s2").mapInArrow(close, schema), "pairs")
-    both = near.join(texts.withColumnRenamed("text", "t1"), "id").join(texts.select(F.col("id").alias("partner"), F.col("text").alias("t2")), "partner")
-    return stored(both.select("id", "partner", "t1", "t2").mapInArrow(confirm, schema), "links")
-
-
-def _bucket(band: Column, rows: int, before: int = 0) -> Column:
-    """Hash of ``rows`` coordinates of the signature, taken as a ring, from ``before`` coordinates ahead of a band."""
-    size = BANDS * ROWS
-    start = (ROWS * band - before + size) % size
-    ring = F.concat("signature", F.substring("signature", 1, 2 * max(rows for rows, _ in RUNS)))
-    return F.xxhash64(start, F.lit(rows), F.substring(ring, 2 * start + 1, F.lit(2 * rows)))
-
-
-def _first_partners(shared: DataFrame) -> DataFrame:
-    """For each document of the buckets, the likeliest copy among the two ends of its buckets."""
-    drawn = F.struct(F.xxhash64("id").alias("draw"), "id")
-    ends = shared.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
-    met = shared.join(ends, "bucket").select("id", F.explode(F.array("low.id", "high.id")).alias("partner"))
-    met = met.where("id != partner").groupBy("id", "partner").count()
-    return met.groupBy("id").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner"))
-
-
-def _further_partners(shared: DataFrame, found: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
-    """For documents that share a bucket with a larger component, the likeliest copies outside their own.
-
-    A bucket with several components is split by ever longer runs of
-    coordinates. In each part a document meets one random member and one of
-    the largest component, so those that agree on long runs meet most often.
-    """
-    placed = shared.join(found.select("id", F.struct("members", "component").alias("rank")), "id")
-    mixed = placed.groupBy("bucket").agg(F.min("rank").alias("least"), F.max("rank").alias("top")).where("least < top")
-    placed = placed.join(mixed.select("bucket", "top"), "bucket").join(sets.select("id", "signature"), "id")
-    parts = F.array(*(_bucket(F.col("band"), rows, before) for rows, before in RUNS))
-    placed = stored(placed.select("id", "rank", F.expr("rank < top").alias("seeks"), parts.alias("parts")), "mixed_buckets")
-    draw = F.xxhash64(F.lit(turn), "part", "id").alias("draw")
-    drawn = placed.select("id", "rank", F.explode("parts").alias("part")).groupBy("part").agg(
-        F.min(F.struct(draw, "rank", "id")).alias("any"), F.max(F.struct("rank", draw, "id")).alias("main"), F.min("rank").alias("least"))
-    # Members of a bucket's largest component look for nobody there.
-    seeking = placed.where("seeks").select("id", F.col("rank").alias("own"), F.explode("parts").alias("part"))
-    ends = F.array(*(F.struct(f"{end}.rank", f"{end}.id") for end in ("any", "main")))
-    met = seeking.join(drawn.where("least < main.rank"), "part").select("id", "own", F.explode(ends).alias("end"))
-    met = met.where("end.rank > own").groupBy("id", F.col("end.id").alias("partner")).count()
-    # A document has at most two partners in each part, so these lists are short.
-    ranked = F.sort_array(F.collect_list(F.struct("count", "partner")), asc=False)
-    return met.groupBy("id").agg(F.slice(ranked, 1, PARTNERS).alias("best")).select("id", F.explode("best.partner").alias("partner"))
-
-
-def _blocks(shared: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
-    """Buckets with several components, in blocks that together bring each two of their components' members together.
-
-    Members of a bucket's largest component are hosts only; the others are
-    hosts and also seek. A block has a part of the seekers and a part of the hosts.
-    """
-    placed = shared.join(found.select("id", "component", F.struct("members", "component").alias("rank")), "id")
-    placed = placed.join(sets.select("id", "n_shingles"), "id")
-    mixed = placed.groupBy("bucket").agg(F.min("rank").alias("least"), F.max("rank").alias("top"), F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-    mixed = mixed.where("least < top")
-    outside = placed.join(mixed.select("bucket", "top"), "bucket").where("rank < top").groupBy("bucket").agg(
-        F.count("*").alias("n_seek"), F.sum("n_shingles").alias("total_seek"))
-
-    def parts(count: str, total: str) -> Column:
-        return F.greatest(F.ceil(F.col(count) / BLOCK_DOCS), F.ceil(F.col(total) / BLOCK_SHINGLES)).cast("long")
-
-    mixed = mixed.join(outside, "bucket").select("bucket", "top", parts("n", "total").alias("host_parts"), parts("n_seek", "total_seek").alias("seek_parts"))
-    placed = placed.join(mixed, "bucket")
-    draw = F.xxhash64("id", "bucket")
-    hosts = placed.select("id", "component", "band", "bucket", F.lit(False).alias("seeks"), (F.col("rank") < F.col("top")).alias("outside"),
-                          F.pmod(draw, "host_parts").alias("host"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("seek_parts") - 1)).alias("seek"))
-    seekers = placed.where("rank < top").select("id", "component", "band", "bucket", F.lit(True).alias("seeks"), F.lit(True).alias("outside"),
-                                                F.explode(F.sequence(F.lit(0).cast("long"), F.col("host_parts") - 1)).alias("host"), F.pmod(draw, "seek_parts").alias("seek"))
-    both = hosts.unionByName(seekers)
-    return both.select(F.xxhash64("bucket", "host", "seek").alias("block"), "band", "id", "component", "seeks", "outside")
+def _place_shingles(texts: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of each row (``id``, ``text``)."""
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            shingles, offsets = distinct_shingles(batch.column("text"), SHINGLE_WORDS)
+            coded = [shingles[offsets[k]: offsets[k + 1]].tobytes() for k in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(coded, pa.binary())], ["id", "shingles"])
 
-def _by_block(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the seekers and of the hosts of each block."""
-    blocks, seeks = table.column("block").to_numpy(), table.column("seeks").to_numpy()
-    order = np.lexsort((seeks, blocks))
-    for rows in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-        cut = int(np.searchsorted(seeks[rows], True))
-        if 0 < cut < len(rows):
-            yield rows[cut:], rows[:cut]
+    return texts.mapInArrow(place, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary")
 
 
-def unmet_links(shared: DataFrame, found: DataFrame, sets: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
-    """Links (component, other) between all components that share a bucket, from the exact similarity of their members.
+def signature_index(percent: int) -> Index:
+    """Finds signatures that agree on two thirds of what the similarity lets expect.
 
-    Every two documents of a bucket are compared unless they are in one
-    component. Signatures go first, as in ``alike``, and only in the first
-    band that two documents share; what passes is compared by full sets.
+    A pair at the threshold is below that by chance at seven standard deviations only.
     """
-    least = threshold_percent / 150
-
-    def near(table: pa.Table) -> pa.Table:
-        coded = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2").reshape(-1, BANDS * ROWS)
-        bands = coded.view("<u8")
-        component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
-        names = np.unique(table.column("id").to_numpy(), return_inverse=True)[1]
-        outside, band = table.column("outside").to_numpy(), table.column("band").to_numpy()
-        keep = np.zeros(table.num_rows, bool)
-        for seekers, hosts in _by_block(table):
-            for row in seekers.tolist():
-                # Two seekers would meet twice.
-                other = hosts[(component[hosts] != component[row]) & (~outside[hosts] | (names[hosts] > names[row]))]
-                if band[row]:
-                    other = other[~(bands[other, :band[row]] == bands[row, :band[row]]).any(axis=1)]
-                other = other[(coded[other] == coded[row]).mean(axis=1) >= least]
-                keep[other] = True
-                keep[row] = len(other) > 0
-        return table.select(["block", "id", "component", "seeks"]).filter(pa.array(keep))
-
-    def linked(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        sizes = np.array([len(x) for x in sets])
-        component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
-        one, two = [], []
-        for seekers, hosts in _by_block(table):
-            known, codes = np.unique(np.concatenate([sets[k] for k in hosts]), return_inverse=True)
-            begins = np.cumsum(sizes[hosts]) - sizes[hosts]
-            for row in seekers.tolist():
-                at = np.minimum(np.searchsorted(known, sets[row]), len(known) - 1)
-                has = np.zeros(len(known), np.int64)
-                has[at[known[at] == sets[row]]] = 1
-                both = np.add.reduceat(has[codes], begins)
-                met = hosts[(100 * both >= threshold_percent * (sizes[row] + sizes[hosts] - both)) & (component[hosts] != component[row])]
-                # One link to each component is enough.
-                met = met[np.unique(component[met], return_index=True)[1]]
-                one += [row] * len(met)
-                two += met.tolist()
-        name = table.column("component")
-        return pa.table({"component": name.take(pa.array(one, pa.int64())), "other": name.take(pa.array(two, pa.int64()))})
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            runs, offsets = shingle_sets(TextBatch(batch.column("text"), lower=True), SHINGLE_WORDS)
-            coded = [np.unique(runs[offsets[k]: offsets[k + 1]]).tobytes() for k in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(coded, pa.binary())], ["id", "shingles"])
-
-    def share(size: int) -> Column:
-        return F.pmod(F.xxhash64("block"), F.lit(size // SHARE_BYTES + 1)).alias("share")
-
-    kind = found.schema["id"].dataType.simpleString()
-    blocks = stored(_blocks(shared, found, sets), "blocks")
-    signed = blocks.join(sets.select("id", "signature"), "id")
-    close = stored(signed.groupBy(share(blocks.count() * 2 * BANDS * ROWS)).applyInArrow(near, f"block long, id {kind}, component {kind}, seeks boolean"), "close_blocks")
-    needed = stored(texts.join(close.select("id").distinct(), "id", "left_semi").mapInArrow(shingles, f"id {kind}, shingles binary"), "shingles")
-    size = close.join(sets.select("id", "n_shingles"), "id").agg(F.sum("n_shingles")).first()[0] or 0
-    links = close.join(needed, "id").groupBy(share(8 * size)).applyInArrow(linked, f"component {kind}, other {kind}")
-    return stored(links.distinct(), "last_links")
+    def build(points: list[bytes]) -> Callable[[bytes], np.ndarray]:
+        coded = np.frombuffer(b"".join(points), "<u2").reshape(-1, BANDS * ROWS)
+        return lambda point: np.flatnonzero((coded == np.frombuffer(point, "<u2")).mean(axis=1) >= percent / 150)
 
-
-def _merge(found: DataFrame, links: DataFrame) -> DataFrame:
-    """``found`` with the components joined that ``links`` (component, other) connect."""
-    merged = connected_components(links)
-    merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
-    found = found.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component"))
-    found = found.join(found.groupBy("component").agg(F.count("*").alias("members")), "component")
-    return sized(stored(found.select("id", "component", "members"), "components_found"), 100_000)
+    return build
 
 
 def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -293,39 +111,10 @@ def find_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
     without an id has no component and is kept.
     """
     described = stored(describe_sets(docs, id_column, text_column), "sets")
-    digest = ["n_shingles", "digest_1", "digest_2"]
-    named = described.where("n_shingles > 0 and id is not null")
-    # Each group's row goes to several tasks, so that a huge group of equal copies does not meet in one.
-    groups = named.groupBy(*digest).agg(F.min("id").alias("copy_of"), F.count("*").alias("copies")).where("copies > 1")
-    groups = groups.select(*digest, "copy_of", F.explode(F.sequence(F.lit(0), F.lit(COPY_TASKS - 1))).alias("share"))
-    shares = named.select("id", *digest, F.pmod(F.xxhash64("id"), F.lit(COPY_TASKS)).cast("int").alias("share"))
-    copies = shares.join(groups, [*digest, "share"], "left").select("id", "n_shingles", F.coalesce("copy_of", "id").alias("copy_of"))
-    copies = stored(copies, "copies")
-    sets = named.join(copies.where("id = copy_of").select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "signature").dropDuplicates(["id"])
-    sets = sized(stored(sets, "representatives"), 100_000)
-
-    bands = F.array(*(_bucket(F.lit(k), ROWS) for k in range(BANDS)))
-    buckets = sets.select("id", F.posexplode(bands).alias("band", "bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = sized(stored(buckets.join(shared.select("bucket"), "bucket"), "buckets"), 500_000)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
-
-    found = shared.select("id").distinct().withColumn("component", F.col("id")).withColumn("members", F.lit(1).cast("long"))
-    turn = 1
-    pairs = _first_partners(shared)
-    while True:
-        links = alike(stored(pairs, "met"), sets, texts, threshold_percent)
-        if links.isEmpty():
-            break
-        joined = links.join(found, "id").join(found.select(F.col("id").alias("partner"), F.col("component").alias("other")), "partner")
-        found = _merge(found, joined.select("component", "other").distinct())
-        turn += 1
-        pairs = _further_partners(shared, found, sets, turn)
-    found = _merge(found, unmet_links(shared, found, sets, texts, threshold_percent))
-
-    placed = copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
-    placed = placed.groupBy("id").agg(F.min(F.coalesce("component", "copy_of")).alias("component_id"))
+    signed = described.select("id", F.col("signature").alias("point")).where("point is not null")
+    bands = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)))
+    placed = find_components(texts, described, bands, lambda some: _place_shingles(some).join(signed, "id"), signature_index(threshold_percent), threshold_percent)
     result = described.select("id", "n_shingles").join(placed, "id", "left")
     component = F.coalesce("component_id", "id")
     return result.select(
@@ -341,4 +130,5 @@ def drop_near_duplicates(docs: DataFrame, threshold_percent: int = 75, id_column
     """
     found = find_near_duplicates(docs, threshold_percent, id_column, text_column)
     kept = docs.join(found.where("not kept").select(id_column).distinct(), id_column, "left_anti")
-    return kept.withColumn("_row", F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())).dropDuplicates([id_column, "_row"]).select(docs.columns)
+    row = unused_name(docs)
+    return kept.withColumn(row, F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())).dropDuplicates([id_column, row]).select(docs.columns)

@@ -27,3 +27,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 def sized(df: DataFrame, rows_per_task: int) -> DataFrame:
     """A stored table in as many partitions as its rows need; few rows then join without a shuffle."""
     return df.coalesce(df.count() // rows_per_task + 1)
+
+
+def unused_name(df: DataFrame) -> str:
+    """A name for a temporary column that none of ``df`` has, in any case."""
+    return "_" * (max((len(name) for name in df.columns), default=0) + 1)

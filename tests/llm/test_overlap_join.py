@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sensorlake.llm import overlap_join
+from sensorlake.llm import overlap_join, similar_sets
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -61,7 +61,7 @@ def test_equals_brute_force(spark, seed, percent):
 
 
 def test_blocks_of_a_bucket_meet_fully(spark, monkeypatch):
-    monkeypatch.setattr(overlap_join, "BLOCK_DOCS", 3)
+    monkeypatch.setattr(similar_sets, "BLOCK_DOCS", 3)
     monkeypatch.setattr(overlap_join, "NODE_SIZE", 4)
     rows = near_copies(5)
     found = overlap_join.join_by_overlap(spark.createDataFrame([(*row, "x") for row in rows], SCHEMA))
@@ -93,7 +93,7 @@ def test_linked_sets_share_a_key():
         for drop in range(size // 10 + 1):
             words = [f"{size}-{k}" for k in range(size + 2)]
             texts = pa.array([" ".join(words), " ".join(words[drop:])])
-            sets, offsets = overlap_join.distinct_shingles(texts)
+            sets, offsets = similar_sets.distinct_shingles(texts, overlap_join.SHINGLE_WORDS)
             keys, begins = overlap_join.region_keys(sets, offsets, 90)
-            linked = overlap_join.similar(sets[: offsets[1]], sets[offsets[1]:], 90)
+            linked = similar_sets.similar(sets[: offsets[1]], sets[offsets[1]:], 90)
             assert not linked or not drop or set(keys[: begins[1]]) & set(keys[begins[1]:])

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import broadcast_if_small, stored
+from sensorlake.llm.tables import broadcast_if_small, stored, unused_name
 
 #: Shorter lines repeat by chance and are left alone.
 MIN_CHARS = 20
@@ -68,19 +68,16 @@ def segment_keys(line: Column, max_edits: int, words: bool = False) -> tuple[Col
 def few_words_differ(one: Column, two: Column) -> Column:
     """Whether two lines differ in no more words than the shorter one may."""
     one, two = F.split(one, " "), F.split(two, " ")
-    sides = F.struct(one.alias("one"), two.alias("two"), F.array_distinct(F.concat(one, two)).alias("known"))
 
-    def coded(words: Column, known: Column) -> Column:
-        """Each word as one character, so that an edit changes a word."""
-        codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    def coded(words: Column, seed: int) -> Column:
+        """Each word as one of a million characters, so that an edit changes a word."""
+        code = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(0x100000)) + 0x10000), 8, "0"))
+        return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
 
-    def differ(pair: Column) -> Column:
-        distance = F.levenshtein(coded(pair["one"], pair["known"]), coded(pair["two"], pair["known"]), MAX_CHANGED)
-        return distance.between(0, changed_words(F.least(F.size(pair["one"]), F.size(pair["two"]))))
-
-    # As the item of an array, the list of known words is made once for a pair, not for each word.
-    return F.exists(F.array(sides), differ)
+    # Two words seldom share a character, and hardly ever under both seeds.
+    allowed = changed_words(F.least(F.size(one), F.size(two)))
+    same = [F.levenshtein(coded(one, seed), coded(two, seed), MAX_CHANGED).between(0, allowed) for seed in (0, 1)]
+    return same[0] & same[1]
 
 
 def edited_lines(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
@@ -122,22 +119,23 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, id_column: str =
     an id stay as they are.
     """
     docs = docs.drop("removed_lines")
+    gone = unused_name(docs)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     lines = texts.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.where(F.length("line") >= MIN_CHARS).select(F.struct("id", "at").alias("place"), "line", F.xxhash64("line", F.length("line"), F.hash("line")).alias("hash"))
     first = lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("places")).where("places > 1")
     again = lines.select("hash", "place").join(first, "hash").where("place <> first").select("place.*")
     edited = edited_lines(lines, texts, max_edits)
-    removed = again.union(edited).groupBy("id").agg(F.collect_set("at").alias("_removed"))
+    removed = again.union(edited).groupBy("id").agg(F.collect_set("at").alias(gone))
     removed = broadcast_if_small(stored(removed.withColumnRenamed("id", id_column), "removed_lines"), SMALL_ROWS)
 
     split = F.split(text_column, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_removed"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(gone))
     cleaned = F.array_join(F.transform(left, lambda k: F.get(split, k)), "\n")
     joined = docs.join(removed, id_column, "left")
     return joined.select(
-        *(F.when(F.col("_removed").isNull(), F.col(c)).otherwise(cleaned).alias(c) if c == text_column else c for c in docs.columns),
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"),
+        *(F.when(F.col(gone).isNull(), F.col(c)).otherwise(cleaned).alias(c) if c == text_column else c for c in docs.columns),
+        F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines"),
     )
 
 

@@ -32,6 +32,8 @@ WORDS_PER_CHANGE, MAX_CHANGED = 40, 3
 WORD = r"[\p{L}\p{N}]"
 #: Documents with marked lines that are sent to every task; more are joined by a shuffle.
 SMALL_ROWS = 200_000
+#: Keys (eight bytes each) that are sent to every task; more are joined by a shuffle.
+SMALL_KEYS = 4_000_000
 
 
 def changed_words(count: Column) -> Column:
@@ -89,6 +91,10 @@ def edited_lines(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFram
     lines = lines.withColumn("words", F.split("line", " "))
     both = F.array(F.struct(F.lit(True).alias("own"), own.alias("keys")), F.struct(F.lit(False).alias("own"), probes.alias("keys")))
     keys = lines.select("hash", "place", F.inline(both)).select("hash", "place", "own", F.explode("keys").alias("key"))
+    # Most keys belong to one line only. Those are found first, without the places, and left out.
+    shared = keys.groupBy("key").agg(F.max("own").alias("own"), F.min("hash").alias("least"), F.max("hash").alias("most"))
+    shared = stored(shared.where("own and least < most").select("key"), "shared_keys")
+    keys = keys.join(broadcast_if_small(shared, SMALL_KEYS), "key")
     keys = keys.groupBy("key", "own", "hash").agg(F.min("place").alias("place"))
     index = keys.where("own").select("key", F.col("hash").alias("other_hash"), F.col("place").alias("other"))
     # Two lines of equal length would meet from both sides.

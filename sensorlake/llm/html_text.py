@@ -40,12 +40,16 @@ SKIPPED_NAMES = frozenset(
     "pagination pager popup promo promotion related replies respond share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+#: Names that tell what an element contains or lacks, as in "with-sidebar", not what it is.
+LAYOUT_NAME = re.compile(r"(?<!\S)(?:with|has|no|without)[-_]\S*")
 #: Elements that hold the article where an author has labelled it.
 ARTICLE = frozenset(["article", "main"])
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
 #: Words that a tag found only outside articles costs.
 HIGHEST_COST = 4.0
+#: Words that a tag costs which no labelled page has: inside a marked article, and elsewhere.
+UNKNOWN_INSIDE, UNKNOWN_OUTSIDE = 0.1, HIGHEST_COST / 2
 #: Tags of articles and of page furniture before any labelled page is seen: (inside, outside).
 PRIOR = {"p": (8, 1), "br": (8, 1), "h1": (8, 1), "h2": (8, 1), "h3": (8, 1), "a": (4, 4), "li": (4, 4), "ul": (4, 4), "div": (2, 4)}
 
@@ -60,7 +64,7 @@ def is_furniture(name: str, attributes: str) -> bool:
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in SKIPPED_ROLES:
             return True
-        if key in ("class", "id") and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
+        if key in ("class", "id") and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", LAYOUT_NAME.sub("", value))):
             return True
     return False
 
@@ -119,9 +123,9 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     pieces: list[str] = []
     best = total = 0.0
     start = first = last = 0
-    for tag, text, _ in read_page(html):
+    for tag, text, within in read_page(html):
         if tag:
-            total -= costs.get(tag, HIGHEST_COST / 2)
+            total -= costs.get(tag, UNKNOWN_INSIDE if within else UNKNOWN_OUTSIDE)
             if tag not in INLINE:
                 pieces.append(" ")
         else:

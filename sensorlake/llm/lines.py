@@ -41,30 +41,56 @@ def changed_words(count: Column) -> Column:
     return F.when(count < MIN_WORDS_CHANGED, 0).otherwise(F.least(F.floor(count / WORDS_PER_CHANGE) + 1, F.lit(MAX_CHANGED)).cast("int"))
 
 
-def segment_keys(line: Column, max_edits: int, words: bool = False) -> tuple[Column, Column]:
-    """Hashes under which a line is indexed, and those it looks up besides.
-
-    A key covers the length of the indexed line, the segment's number and its
-    text. With m more segments to come, an edit script of ``max_edits`` that
-    first spares segment i has shifted it by less than i places, and what
-    follows by at most the edits left; other shifts need no look-up. With
-    ``words``, ``line`` is an array of words, each edit changes one, and keys
-    are null unless the indexed line may have ``max_edits`` changed words.
+def length_class(length: Column) -> Column:
+    """The length rounded down to its three leading binary digits; changed_words is the same for a whole class."""
+    digits = F.length(F.bin(length))
+    return length - length % F.pow(F.lit(2), F.greatest(digits - 3, F.lit(0))).cast("int")
+
+
+def segment_keys(line: Column, edits: int, words: bool = False) -> tuple[Column, Column, Column]:
+    """Length classes of a line, hashes under which it is indexed, and those it looks up besides.
+
+    Lines of a length class are cut into k + 1 segments of equal size, the first
+    half of them placed from the start of the line, the others from its end. A
+    script of k edits spares some segment i with i edits before it and at most
+    k - i after it, so the former have moved by at most i places and the latter
+    by at most k - i; other shifts need no look-up. A line also looks into the
+    class below if edits could have led from there. With ``words``, ``line`` is
+    an array of words, each edit changes one, and k is what ``changed_words``
+    allows in the class, up to ``edits``; else k is ``edits``. The keys refer to
+    the classes as a column ``word_classes`` or ``char_classes``.
     """
-    whole, cut = (F.size(line), F.slice) if words else (F.length(line), F.substr)
-    parts = max_edits + 1
-    own, probes = [], []
-    for shorter in range(parts):
-        length = whole - shorter
-        for i in range(parts):
-            begin = F.floor(length * i / parts).cast("int")
-            size = F.floor(length * (i + 1) / parts).cast("int") - begin
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                key = F.xxhash64(length, F.lit(i), cut(line, begin + shift + 1, size))
-                if words:
-                    key = F.when(changed_words(length) == max_edits, F.xxhash64(key, F.lit("words")))
-                (own if shorter == shift == 0 else probes).append(key)
-    return F.array(*own), F.array(*probes)
+    length, cut = (F.size(line), F.slice) if words else (F.length(line), F.substr)
+
+    def layout(base: Column) -> Column:
+        k = changed_words(base) if words else F.lit(edits)
+        return F.struct(length.alias("length"), base.alias("base"), k.alias("k"), F.floor(base / (k + 1)).cast("int").alias("size"))
+
+    def places(k: int, shifted: tuple[bool, ...]) -> Column:
+        """Segment and shift of each key for ``k`` edits."""
+        found = [(i, shift) for i in range(k + 1) for shift in range(-min(i, k - i), min(i, k - i) + 1) if (shift != 0) in shifted]
+        pairs = (F.struct(F.lit(i).alias("i"), F.lit(shift).alias("shift")) for i, shift in found)
+        return F.array(*pairs).cast("array<struct<i:int,shift:int>>")
+
+    def keys(of: Column, shifted: tuple[bool, ...]) -> Column:
+        some = F.array().cast("array<struct<i:int,shift:int>>")
+        for k in range(1, edits + 1) if words else (edits,):
+            some = F.when(of["k"] == k, places(k, shifted)).otherwise(some)
+
+        def key(place: Column) -> Column:
+            i, size = place["i"], of["size"]
+            begin = F.when(2 * i <= of["k"], size * i).otherwise(of["length"] - size * (of["k"] + 1 - i))
+            return F.xxhash64(of["base"], i, F.lit(words), cut(line, begin + place["shift"] + 1, size))
+
+        return F.transform(some, key)
+
+    own = length_class(length)
+    below = length_class(F.greatest(length - (changed_words(length) if words else edits), F.lit(0)))
+    classes = F.struct(layout(own).alias("own"), F.when(below < own, layout(below)).alias("below"))
+    at = F.col("word_classes" if words else "char_classes")
+    none = F.array().cast("array<bigint>")
+    lower = F.when(at["below"].isNotNull(), keys(at["below"], (False, True))).otherwise(none)
+    return classes, keys(at["own"], (False,)), F.concat(keys(at["own"], (True,)), lower)
 
 
 def few_words_differ(one: Column, two: Column) -> Column:
@@ -84,21 +110,26 @@ def few_words_differ(one: Column, two: Column) -> Column:
 
 def edited_lines(lines: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """First places of lines within ``max_edits`` edits, or a few changed words, of a line that appears earlier."""
-    long = F.length("line") >= MIN_CHARS_EDITED
-    found = [tuple(F.when(long, keys).otherwise(F.array().cast("array<bigint>")) for keys in segment_keys(F.col("line"), max_edits))]
-    found += [segment_keys(F.col("words"), k, words=True) for k in range(1, MAX_CHANGED + 1)]
-    own, probes = (F.array_compact(F.concat(*keys)) for keys in zip(*found, strict=True))
-    lines = lines.withColumn("words", F.split("line", " "))
-    both = F.array(F.struct(F.lit(True).alias("own"), own.alias("keys")), F.struct(F.lit(False).alias("own"), probes.alias("keys")))
-    keys = lines.select("hash", "place", F.inline(both)).select("hash", "place", "own", F.explode("keys").alias("key"))
+    char_classes, char_own, char_probes = segment_keys(F.col("line"), max_edits)
+    word_classes, word_own, word_probes = segment_keys(F.col("words"), MAX_CHANGED, words=True)
+    lines = lines.withColumn("words", F.split("line", " ")).withColumns({"char_classes": char_classes, "word_classes": word_classes})
+
+    def side(own: bool, of_chars: Column, of_words: Column) -> Column:
+        keys = F.when(F.length("line") >= MIN_CHARS_EDITED, F.concat(of_chars, of_words)).otherwise(of_words)
+        return F.struct(F.lit(own).alias("own"), keys.alias("keys"))
+
+    keys = lines.select("hash", "place", F.length("line").alias("chars"), F.size("words").alias("n_words"),
+                        F.inline(F.array(side(True, char_own, word_own), side(False, char_probes, word_probes))))
+    keys = keys.select("hash", "place", "chars", "n_words", "own", F.explode("keys").alias("key"))
     # Most keys belong to one line only. Those are found first, without the places, and left out.
     shared = keys.groupBy("key").agg(F.max("own").alias("own"), F.min("hash").alias("least"), F.max("hash").alias("most"))
     shared = stored(shared.where("own and least < most").select("key"), "shared_keys")
     keys = keys.join(broadcast_if_small(shared, SMALL_KEYS), "key")
-    keys = keys.groupBy("key", "own", "hash").agg(F.min("place").alias("place"))
-    index = keys.where("own").select("key", F.col("hash").alias("other_hash"), F.col("place").alias("other"))
+    keys = stored(keys.groupBy("key", "own", "hash", "chars", "n_words").agg(F.min("place").alias("place")), "line_keys")
+    index = keys.where("own").select("key", *(F.col(c).alias(f"other_{c}") for c in ("hash", "chars", "n_words")), F.col("place").alias("other"))
+    near = (F.abs(F.col("chars") - F.col("other_chars")) <= max_edits) | (F.abs(F.col("n_words") - F.col("other_n_words")) <= MAX_CHANGED)
     # Two lines of equal length would meet from both sides.
-    met = keys.join(index, "key").where((F.col("hash") != F.col("other_hash")) & (~F.col("own") | (F.col("other") < F.col("place"))))
+    met = keys.join(index, "key").where(near & (F.col("hash") != F.col("other_hash")) & (~F.col("own") | (F.col("other") < F.col("place"))))
     met = met.select(F.greatest("place", "other").alias("later"), F.least("place", "other").alias("earlier")).distinct()
     met = stored(met, "line_pairs")
 

@@ -195,6 +195,11 @@ def anomaly_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.anomaly_incidents(_predictions(spark, data_dir))
 
 
+def incident_causes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst sensor reading of each incident and what drove its risk."""
+    return W.incident_causes(W.anomaly_incidents(_predictions(spark, data_dir)), _silver(spark, data_dir))
+
+
 def fleet_status_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Each device's last valid reading and latest anomaly score at ``as_of``."""
     return W.fleet_status(_silver(spark, data_dir), _predictions(spark, data_dir), as_of)

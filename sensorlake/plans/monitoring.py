@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.config import FEATURE_COLUMNS
+from sensorlake.config import DEFAULTS, FEATURE_COLUMNS
 from sensorlake.plans.dashboards import as_of_column
 from sensorlake.plans.training import complete_features
 
@@ -54,6 +54,40 @@ def anomaly_incidents(predictions: DataFrame) -> DataFrame:
         F.timestamp_micros(-F.col("peak.start")).alias("peak_window_start"), "max_risk")
 
 
+def _utc_hour(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / 3_600_000_000)
+
+
+def incident_causes(incidents: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each incident with its worst reading, and whether heat or vibration drove the risk there.
+
+    ``incidents`` come from ``anomaly_incidents``, ``readings`` are silver rows;
+    an incident's readings lie from its start to before its end. The worst one
+    has the highest risk score (NaN highest, null lowest), then the earliest
+    time, then the lowest ``record_id``. ``cause`` names the larger term of the
+    risk score and is null if both are equal. Incidents without readings stay.
+
+    Both sides meet by device and hour, so a busy device's readings are spread
+    over many tasks and compared with the few incidents of their hour only.
+    """
+    last = F.greatest("started_at", F.timestamp_micros(F.unix_micros("ended_at") - 1))
+    hours = F.explode(F.sequence(_utc_hour(F.col("started_at")), _utc_hour(last))).alias("hour")
+    incidents = incidents.select("device_id", "started_at", "ended_at", hours)
+    values = readings.select(
+        F.col("device_id").alias("device"), _utc_hour(F.col("event_time_ts")).alias("at_hour"), F.col("event_time_ts").alias("at"),
+        F.struct("risk_score", (-F.unix_micros("event_time_ts")).alias("earliness"), (-F.col("record_id")).alias("order"), "temperature", "vibration").alias("reading"))
+    inside = (F.col("device_id") == F.col("device")) & (F.col("hour") == F.col("at_hour")) & (F.col("at") >= F.col("started_at")) & (F.col("at") < F.col("ended_at"))
+    found = incidents.join(values, inside, "left").groupBy("device_id", "started_at", "ended_at").agg(
+        F.count("reading").alias("reading_count"), F.max("reading").alias("peak"))
+    heat = F.greatest(F.lit(0.0), F.col("peak.temperature") - DEFAULTS.risk_temperature_threshold) / DEFAULTS.risk_temperature_scale
+    shaking = F.col("peak.vibration") / DEFAULTS.risk_vibration_scale
+    return found.select(
+        "device_id", "started_at", "ended_at", "reading_count", (-F.col("peak.order")).alias("peak_record_id"),
+        F.timestamp_micros(-F.col("peak.earliness")).alias("peak_at"), F.col("peak.temperature").alias("peak_temperature"),
+        F.col("peak.vibration").alias("peak_vibration"), F.col("peak.risk_score").alias("peak_risk"),
+        F.when((shaking > heat) | F.isnan(shaking), "vibration").when(heat > shaking, "temperature").alias("cause"))
+
+
 def _latest(major: str, minor: Column) -> Column:
     """Orders rows by a timestamp, then by ``minor``, as one number, which aggregates keep without sorting."""
     return F.unix_micros(major).cast("decimal(19,0)") * F.lit(str(10**19)).cast("decimal(20,0)") + minor.cast("decimal(19,0)")

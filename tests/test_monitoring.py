@@ -124,3 +124,40 @@ def test_drift_without_one_side_or_any_rows(spark):
     only_new = W.feature_drift(spark.createDataFrame(gold([(0, 1.0)]), GOLD), START).collect()
     assert {(r.baseline_rows, r.recent_rows, r.baseline_mean, r.distance) for r in only_new} == {(0, 1, None, None)}
     assert {(r.baseline_rows, r.recent_mean, r.distance) for r in W.feature_drift(spark.createDataFrame([], GOLD), START).collect()} == {(0, None, None)}
+
+
+def test_incident_causes_equal_brute_force(spark):
+    rng = random.Random(4)
+    nan = float("nan")
+    spans = [(d, START + dt.timedelta(minutes=a), START + dt.timedelta(minutes=b)) for d in "ab" for a, b in [(0, 5), (58, 66), (120, 400), (500, 505)]]
+    spans.append(("silent", START, START + dt.timedelta(minutes=5)))
+    readings = [(k, rng.choice(["a", "b", "c", "a "]), START + dt.timedelta(minutes=rng.randrange(-5, 420)), rng.choice([20.0, 80.0, 100.0, 120.0]),
+                 rng.choice([0.0, 5.0, 9.0, nan]), rng.choice([None, 0.1, 0.9, 0.9, nan])) for k in range(600)]
+    readings += [(900, "a", spans[3][1], 100.0, 5.0, 0.5), (901, "a", spans[3][2], 120.0, 0.0, 1.0)]  # equal terms at the start; the end is outside
+    found = W.incident_causes(
+        spark.createDataFrame(spans, "device_id string, started_at timestamp, ended_at timestamp"),
+        spark.createDataFrame(readings, "record_id long, device_id string, event_time_ts timestamp, temperature double, vibration double, risk_score double"))
+
+    def rank(reading):
+        risk = reading[5]
+        return (0, 0) if risk is None else (2, 0) if math.isnan(risk) else (1, risk)
+
+    expected = []
+    for device, start, end in spans:
+        own = [r for r in readings if r[1] == device and start <= r[2] < end]
+        row = (None,) * 6
+        if own:
+            top = max(map(rank, own))
+            peak = min((r for r in own if rank(r) == top), key=lambda r: (r[2], r[0]))
+            heat, shaking = max(0, peak[3] - 80) / 40, peak[4] / 10
+            cause = "vibration" if math.isnan(shaking) or shaking > heat else "temperature" if heat > shaking else None
+            row = (peak[0], peak[2], *peak[3:], cause)
+        expected.append((device, start, end, len(own), *row))
+    assert sorted(repr(tuple(r)) for r in found.collect()) == sorted(map(repr, expected))
+
+
+def test_incident_causes_keep_every_incident(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = jobs.incident_causes_job(spark, folder)
+    assert found.count() == jobs.anomaly_incidents_job(spark, folder).count()
+    assert found.where("reading_count > 0 and peak_record_id is null").count() == 0

@@ -23,6 +23,7 @@ from sensorlake.streaming import late_data as LD
 from sensorlake.streaming import live
 from sensorlake.streaming import named_tables as N
 from sensorlake.streaming import pipeline as P
+from sensorlake.streaming import redelivery
 
 
 def _paths(spark: SparkSession, job: str, root: str | None = None) -> P.LayerPaths:
@@ -210,6 +211,22 @@ def repair_late_windows_job(spark: SparkSession, data_dir: str, trigger_interval
     return LD.repair_late_windows(spark, f"{folder}/gold", readings, "broker_ts", trigger_interval)
 
 
+def repair_repeated_readings_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repair the gold table in which re-sent records count each time.
+
+    The table is ``gold`` under ``root``, where a later call finds it; it is
+    first written from all readings.
+    """
+    folder = root or new_workspace(spark, "repeated-readings")
+    records = spread_for_cpu(read_table(spark, data_dir, "enriched_events")).withColumn("digest", F.sha2("record_value", 256))
+    silver = L.silver_clean(L.bronze_events(records, keep=("record_id", "digest")))
+    write_once(silver.select("record_id", "digest", "device_id", "event_time_ts", "temperature", "vibration", "pressure", "risk_score"), f"{folder}/readings")
+    readings = spark.read.parquet(f"{folder}/readings")
+    if not path_exists(spark, f"{folder}/gold"):
+        LD.write_gold(L.device_window_features(readings), f"{folder}/gold")
+    return redelivery.repair_repeated_readings(spark, f"{folder}/gold", readings)
+
+
 def stream_raw_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Chained streams: enrich, bronze, silver and watermarked gold, each checkpointed."""
     paths = _paths(spark, "stream-raw-to-gold", root)

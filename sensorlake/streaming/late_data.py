@@ -84,24 +84,32 @@ def _differs(one: Column, two: Column) -> Column:
     return ~(one.eqNullSafe(two) | F.coalesce(close, F.lit(False)))
 
 
-def repair_late_windows(spark: SparkSession, gold_path: str, readings: DataFrame, arrival: str = "arrival_ts",
-                        trigger_interval: str = "10 minutes") -> DataFrame:
-    """Recompute every window that missed late readings and merge it into the gold table.
+def merge_recomputed(spark: SparkSession, gold_path: str, fresh: DataFrame) -> DataFrame:
+    """Merge the windows of ``fresh`` that differ from the gold table into it.
 
-    Returns the recomputed windows. ``action`` is 'replaced' where the table had
-    the window before, and 'inserted' where all its readings were late. Only dates
-    with a changed window are rewritten, so a second repair leaves the table as it is.
+    Returns all of them, stored, with ``action``: 'replaced' or 'inserted'.
     """
     staging = new_workspace(spark, "gold-repair")
-    windows = placed_readings(readings, arrival, trigger_interval).groupBy("device_id", "w").agg(*L.window_measures(), F.count_if("late").alias("late"))
-    fresh = windows.filter("late > 0").select("device_id", *MEASURES, *_bounds())
     held = read_gold(spark, gold_path).select(*GOLD_KEY, F.struct(*MEASURES).alias("held"))
     changed = F.col("held").isNull()
     for name in MEASURES:
         changed = changed | _differs(F.col(name), F.col(f"held.{name}"))
     action = F.when(F.col("held").isNull(), "inserted").otherwise("replaced").alias("action")
-    compared = fresh.join(held, list(GOLD_KEY), "left").select(*GOLD_COLUMNS, action, changed.alias("changed"), U.window_date().alias(U.PARTITION_COLUMN))
+    compared = fresh.join(held, list(GOLD_KEY), "left").select(*fresh.columns, action, changed.alias("changed"), U.window_date().alias(U.PARTITION_COLUMN))
     compared.write.parquet(f"{staging}/recomputed")
     recomputed = spark.read.parquet(f"{staging}/recomputed")
-    U.merge_rows(spark, gold_path, recomputed.filter("changed").drop("action", "changed"), GOLD_KEY, staging)
-    return recomputed.select(*GOLD_COLUMNS, "action")
+    U.merge_rows(spark, gold_path, recomputed.filter("changed").select(*GOLD_COLUMNS, U.PARTITION_COLUMN), GOLD_KEY, staging)
+    return recomputed
+
+
+def repair_late_windows(spark: SparkSession, gold_path: str, readings: DataFrame, arrival: str = "arrival_ts",
+                        trigger_interval: str = "10 minutes") -> DataFrame:
+    """Recompute every window that missed late readings and merge it into the gold table.
+
+    Returns the recomputed windows. ``action`` is 'replaced' where the table had
+    the window before, and 'inserted' where all its readings were late. Only dates
+    with a changed window are rewritten, so a second repair leaves the table as it is.
+    """
+    windows = placed_readings(readings, arrival, trigger_interval).groupBy("device_id", "w").agg(*L.window_measures(), F.count_if("late").alias("late"))
+    fresh = windows.filter("late > 0").select("device_id", *MEASURES, *_bounds())
+    return merge_recomputed(spark, gold_path, fresh).select(*GOLD_COLUMNS, "action")

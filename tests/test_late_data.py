@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import layers as L
 from sensorlake.plans import jobs
-from sensorlake.sources.tables import new_workspace
+from sensorlake.sources.tables import new_workspace, read_table
 from sensorlake.streaming import jobs as stream_jobs
 from sensorlake.streaming import late_data as LD
 
@@ -57,3 +57,19 @@ def test_repair_of_the_stored_records(spark, data_root, folder):
     again = stream_jobs.repair_late_windows_job(spark, data, root=root)
     assert {r.action for r in again.select("action").distinct().collect()} <= {"replaced"}
     assert sorted(map(repr, LD.read_gold(spark, f"{root}/gold").collect())) == sorted(map(repr, gold))
+
+
+def test_repair_leaves_repeated_records_out(spark, data_root):
+    data, root = os.path.join(data_root, "sf0.001"), new_workspace(spark, "test-repeats")
+    records = read_table(spark, data, "enriched_events")
+    firsts = {}
+    for row in sorted(records.select("record_id", "record_value").collect()):
+        firsts.setdefault(bytes(row.record_value), row.record_id)
+    kept = records.filter(F.col("record_id").isin(list(firsts.values())))
+    expected = sorted(repr(near(r)) for r in L.device_window_features(L.silver_clean(L.bronze_events(kept))).collect())
+    repaired = stream_jobs.repair_repeated_readings_job(spark, data, root=root).collect()
+    gold = sorted(map(repr, LD.read_gold(spark, f"{root}/gold").collect()))
+    assert repaired and all(r.repeats > 0 for r in repaired)
+    assert sorted(repr(near(r)) for r in LD.read_gold(spark, f"{root}/gold").collect()) == expected
+    stream_jobs.repair_repeated_readings_job(spark, data, root=root)
+    assert sorted(map(repr, LD.read_gold(spark, f"{root}/gold").collect())) == gold

@@ -20,8 +20,8 @@ from sensorlake.sources.tables import read_table
 
 
 def drop_wordless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters, which are in no language."""
-    return language.drop_unidentified(docs)
+    """Identify the language of every text, learned from the labelled ones, and drop texts without letters, which are in none."""
+    return language.label_languages(docs, language.learn_languages(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_only_texts_without_a_letter_have_no_language(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_wordless(spark, docs, "").collect()) == [1, 2, 3]
 
 
+def test_language_stage_identifies_every_text(spark):
+    rows = [(k, ("der hund und die katze " if k % 2 else "the dog and the cat ") * 3, "de" if k % 2 else "en") for k in range(40)]
+    rows += [(40, "die katze und der hund", None), (41, "the cat and the dog", "de"), (42, "12 + 3", "en"), (43, None, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.drop_wordless(spark, docs, "")
+    assert found.schema == docs.schema
+    assert {r.doc_id: r.lang for r in found.collect()} == {k: "en" if k == 41 or k < 40 and k % 2 == 0 else "de" for k in range(42)}
+
+
 def test_first_fit_decreasing_matches_brute_force():
     rng = random.Random(3)
     lengths = np.array([rng.randint(1, 100) for _ in range(300)])

@@ -22,7 +22,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.config import DEFAULTS, FEATURE_COLUMNS, PREDICTION_COLUMNS
+from sensorlake.config import DEFAULTS, FEATURE_COLUMNS, GOLD_COLUMNS, PREDICTION_COLUMNS, PREDICTION_KEY
 from sensorlake.operators.metrics import exact_roc_auc
 from sensorlake.plans.dashboards import as_of_column
 from sensorlake.plans.training import (
@@ -33,6 +33,9 @@ from sensorlake.plans.training import (
 )
 from sensorlake.sources.tables import MODEL_RUNS_SCHEMA, path_exists, workspace_root
 
+#: Most training rows in one partition, about; the forest keeps a count per row and tree in memory.
+PARTITION_ROWS = 500_000
+
 
 class NoChampionError(RuntimeError):
     """A model name has no registered version."""
@@ -63,6 +66,17 @@ def anchor_time(gold: DataFrame):
     return row[0] if row[0] is not None else gold.sparkSession.range(1).select(F.current_timestamp()).first()[0]
 
 
+def spread_evenly(training: DataFrame) -> DataFrame:
+    """The training rows in equal shares for all cores, in a random order that depends on the rows alone.
+
+    Gold files are few or sorted by time, so the recent rows would otherwise
+    lie in a few partitions and every pass of the forest would wait for those.
+    """
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    shares = cores * (training.count() // (cores * PARTITION_ROWS) + 1)
+    return training.repartition(shares, *PREDICTION_KEY).sortWithinPartitions(F.xxhash64(*GOLD_COLUMNS))
+
+
 def prepared_training(gold: DataFrame, as_of=None, days=DEFAULTS.train_window_days, threshold=DEFAULTS.label_threshold,
                       seed=DEFAULTS.split_seed):
     """Training rows with weights and the 80/20 split, persisted for reuse.
@@ -72,9 +86,10 @@ def prepared_training(gold: DataFrame, as_of=None, days=DEFAULTS.train_window_da
     them; weight and split are per-row expressions over that copy.
     """
     workspace_root(gold.sparkSession)
+    training = spread_evenly(training_set(gold, as_of, days, threshold))
     # Cut lineage once: the label counts, the weights and the dozen fits of
     # the grid search all read the checkpointed rows, not the gold filter.
-    training = training_set(gold, as_of, days, threshold).checkpoint(eager=True)
+    training = training.checkpoint(eager=True)
     weights = class_weight_table(training)
     split = train_test_split(with_class_weights(training, weights), seed)
     return split, weights

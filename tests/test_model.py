@@ -173,3 +173,14 @@ def test_scoring_job_uses_the_stored_champion(spark, trained, data_root, monkeyp
     assert scored.count() == expected.count() > 0
     keys = ["device_id", "window_start", "window_end"]
     assert scored.select(keys).exceptAll(expected.select(keys)).isEmpty()
+
+
+def test_training_rows_of_one_file_are_spread_over_all_cores(spark):
+    minute = "make_interval(0, 0, 0, 0, 0, cast(id % 500 as int))"
+    gold = spark.range(0, 4000, 1, 1).selectExpr(
+        "concat('d', id div 500) device_id", "id + 0.5D temp_avg_5m", "1D temp_std_5m", "2D vib_avg_5m", "3D pressure_avg_5m",
+        "double(id % 2) risk_max_5m", f"timestamp'2026-02-01' + {minute} window_start", f"timestamp'2026-02-01 00:05:00' + {minute} window_end")
+    rows, _ = MD.prepared_training(gold, as_of="2026-02-02 00:00:00")
+    shares = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    cores = spark.sparkContext.defaultParallelism
+    assert len(shares) == cores and sum(shares) == 4000 and max(shares) < 1.5 * 4000 / cores

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from sensorlake.llm import suffixes
+from sensorlake.llm.texts import TextBatch
 
 
 def test_suffix_array_matches_sorting():
@@ -46,5 +48,14 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, common):
     assert sorted(map(str, ((r[0], r[1], r[2], r[3], bytes(r.kept)) for r in found))) == sorted(map(str, brute_force(rows)))
 
 
+def test_long_runs_are_cut_into_equal_stretches(spark):
+    # Made-up rulers: each is one long run under one name.
+    rows = [(k, mark * 20_000 + str(k)) for k, mark in enumerate(["=", "-=", "="])]
+    batch = TextBatch(pa.array([text for _, text in rows]))
+    assert suffixes.stretches(batch)[3].max() <= suffixes.STRETCH_STRINGS
+    found = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found} == {0: (0, rows[0][1].encode()), 1: (0, rows[1][1].encode()), 2: (20_000, b"2")}
+
+
 def test_no_documents(spark):
     assert suffixes.remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0

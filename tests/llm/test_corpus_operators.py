@@ -183,6 +183,17 @@ def test_passages_with_spread_edits_are_found(size, changed):
     assert passages.common_passage(one, other + 1, 75) is None
 
 
+def test_part_of_a_passage_does_not_hide_the_whole(spark):
+    # Made-up words: of three documents, the first has 40 words of a passage and the others all 60.
+    rows = []
+    for k in range(0, 180, 3):
+        words = prose(1000 + k, 60).split()
+        parts = words[10:50], words, words
+        rows += [(k + n, f"{prose(2000 + k + n, 80)} {' '.join(part)} {prose(3000 + k + n, 80)}") for n, part in enumerate(parts)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found if r.length >= 55} == {(k + 2, k + 1) for k in range(0, 180, 3)}
+
+
 def test_repeated_passage_is_located(spark):
     shared = prose(21, 70)
     rows = [*ODD, (30, f"{prose(22, 40)} {shared}", "x"), (31, f"{shared} {prose(23, 60)}", "x"), (32, prose(24, 200), "x")]

@@ -57,5 +57,13 @@ def test_long_runs_are_cut_into_equal_stretches(spark):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found} == {0: (0, rows[0][1].encode()), 1: (0, rows[1][1].encode()), 2: (20_000, b"2")}
 
 
+def test_common_line_gives_one_row_per_stretch(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "COMMON_NAME", 3)
+    line = "".join(random.Random(4).choices("abcdefgh ", k=120))  # made up, and in every text
+    texts = spark.createDataFrame([(k, f"{k:03} {line} {k:03}", k) for k in range(40)], "id long, text string, digest long")
+    cut = suffixes.stretches(TextBatch(pa.array([r.text for r in texts.collect()])))
+    assert 39 <= suffixes.repeated_spans(texts).count() <= len(cut[0])
+
+
 def test_no_documents(spark):
     assert suffixes.remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,24 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert zlib.crc32(own[0].ids) >= 0 and all(p.doc_tokens == len(want) for p in own)
 
 
+def test_words_are_encoded_a_few_at_a_time():
+    sizes = []
+
+    class Lengths:  # stands in for a tokenizer: a word's only id is its length
+        def encode_batch_fast(self, words, add_special_tokens):
+            sizes.append(len(words))
+            return [SimpleNamespace(ids=[len(word)]) for word in words]
+
+    coder = object.__new__(packing.WordTokenizer)
+    coder.tokenizer = Lengths()
+    coder._forget()
+    for first in (0, 4000):  # the second text has new words and known ones
+        words = [str(k) + "x" * (k % 5) for k in range(first, first + 9000)]
+        ids, offsets = coder.encode(pa.array([" ".join(words), ""]))
+        assert ids.tolist() == [len(word) for word in words] and offsets.tolist() == [0, 9000, 9000]
+    assert max(sizes) <= packing.ENCODED_WORDS
+
+
 def test_near_duplicates_with_odd_rows(spark):
     base = prose(1, 100)
     rows = [*ODD, (20, base, "x"), (21, base.upper(), "x"), (22, base + " one more", "x"), (23, prose(2, 100), "x")]

@@ -307,3 +307,15 @@ def test_every_line_within_the_allowed_edits_goes(spark):
         rows += [(2 * k, line), (2 * k + 1, "".join(edited(line, 1, lambda: "#")))]
     found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if r.removed_lines} == {i for i, _ in rows if i % 2}
+
+
+@pytest.mark.parametrize("foreign, passage", [(5, None), (7, (1, 1519, 1, 75))])
+def test_stretches_of_a_text_that_repeats_itself_are_judged_together(monkeypatch, foreign, passage):
+    # Made up: the same 76 shingles over and over, in one text with foreign ones in between.
+    source = np.tile(np.arange(76, dtype=np.uint64), 20)
+    text = source.copy()
+    text[::foreign] = 1000
+    compared, intersect = [], np.intersect1d
+    monkeypatch.setattr(np, "intersect1d", lambda *args, **options: compared.append(1) or intersect(*args, **options))
+    assert passages.dense_passage(text, source, 75) == passage
+    assert len(compared) < 10
